@@ -62,7 +62,9 @@ def commit_version(spark: SparkSession, root: str, version: str) -> None:
     # rename() does not replace on every file system; rename over a fresh name, then swap.
     if fs.exists(dst):
         ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(src.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-        ctx.rename(src, dst, jvm.org.apache.hadoop.fs.Options.Rename.values()[1])  # OVERWRITE
+        overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        ctx.rename(src, dst, overwrite)
     else:
         fs.rename(src, dst)
 

@@ -47,3 +47,11 @@ def read_posting_files(spark: SparkSession, folder: str, stream: bool = False, *
     """Whole JSON or CSV posting files, one row per file: ``path, modification_time, body``."""
     files = read_binary_files(spark, folder, stream=stream, **options)
     return files.select("path", "modification_time", F.decode("content", "UTF-8").alias("body"))
+
+
+def read_listing_log(spark: SparkSession, folder: str, schema, stream: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Listings recorded as Parquet files by an intake service (one row per listing, every rewrite included)."""
+    reader = (spark.readStream if stream else spark.read).schema(schema)
+    if stream and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)

@@ -19,6 +19,7 @@ from jobsift.functions.media import kind_from_path, sha256_text
 from jobsift.functions.text import flatten
 from jobsift.plans.keyed import merge_into, upsert_postings_by_path
 from jobsift.plans.publish import write_version
+from jobsift.streaming.state import first_per_key
 
 MICROS_PER_HOUR = 3_600_000_000
 # 1970-01-01 was a Thursday; weekly windows shifted by four days start on Mondays.
@@ -100,25 +101,31 @@ def start_complete(agg: DataFrame, root: str, checkpoint: str, available_now: bo
     return _complete_to_table(agg, root, checkpoint, available_now, trigger)
 
 
-def start_append(df: DataFrame, out: str, checkpoint: str, available_now: bool = False, trigger: str = "3 seconds") -> StreamingQuery:
-    """Append a stream to a Parquet folder."""
-    writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start(out)
+def start_update_to_table(
+    agg: DataFrame, root: str, key: list[str], checkpoint: str, available_now: bool = False, trigger: str = "3 seconds"
+) -> StreamingQuery:
+    """Run a windowed aggregation in update mode, merging each batch's changed rows into a keyed table.
 
-
-def start_content_registry(docs: DataFrame, root: str, checkpoint: str, available_now: bool = False, trigger: str = "3 seconds") -> StreamingQuery:
-    """Keep the first listing (by modification time, then path) of each distinct text, keyed by SHA-256."""
-    rows = docs.select(sha256_text(F.col("value")).alias("sha256"), "path", "modification_time", "length")
+    Counts only grow, so the merge keeps the greatest value per key; a replayed batch
+    changes nothing. Use this when results must include windows still open at the end.
+    """
 
     def merge(batch: DataFrame, _epoch: int) -> None:
-        merge_into(batch.sparkSession, root, batch, ["sha256"], [F.col("modification_time"), F.col("path")], latest=False)
+        value_cols = [c for c in batch.columns if c not in key]
+        merge_into(batch.sparkSession, root, batch, key, [F.col(c) for c in value_cols], latest=True)
 
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
 
 
+def start_append(df: DataFrame, out: str, checkpoint: str, available_now: bool = False, trigger: str = "3 seconds") -> StreamingQuery:
+    """Append a stream to a Parquet folder."""
+    writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start(out)
+
+
 def start_upsert_by_path(listings: DataFrame, root: str, checkpoint: str, available_now: bool = False, trigger: str = "3 seconds") -> StreamingQuery:
     """Merge every arriving bulletin listing into the path-keyed postings table, per micro-batch."""
 
@@ -130,3 +137,15 @@ def start_upsert_by_path(listings: DataFrame, root: str, checkpoint: str, availa
     return writer.start()
 
 
+
+
+def late_bulletins_from_log(listings: DataFrame, min_lag_days: int = 365) -> DataFrame:
+    """Late-arrival report over a stream of listings: each path once, from its earliest listing."""
+    firsts = first_per_key(listings.select("path", "modification_time", "value"), "path", ["modification_time"])
+    return late_bulletins(firsts, min_lag_days)
+
+
+def first_copies(listings: DataFrame) -> DataFrame:
+    """One row per distinct text (by SHA-256 of its UTF-8 bytes): its first listing by time, then path."""
+    rows = listings.select(sha256_text(F.col("value")).alias("sha256"), "path", "modification_time", "length")
+    return first_per_key(rows, "sha256", ["modification_time", "path"])

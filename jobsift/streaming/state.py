@@ -1,0 +1,46 @@
+"""Keyed streaming state shared by the ingestion and monitoring queries."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def first_per_key(listings: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Stream of the first row per ``key`` (least by ``order`` within a batch), each key emitted once.
+
+    Keeps one boolean of state per key in the checkpoint, so a key seen in any earlier
+    micro-batch, or before a restart, is never emitted again. Listings are expected in
+    arrival order across micro-batches, as a folder or log of listings delivers them.
+    """
+    import pandas as pd
+
+    def first(_key, frames, state):
+        if state.exists:
+            return
+        pdf = pd.concat(list(frames), ignore_index=True)
+        state.update((True,))
+        yield pdf.sort_values(order, kind="stable").head(1)
+
+    return listings.groupBy(key).applyInPandasWithState(
+        first, listings.schema, "seen boolean", "append", "NoTimeout"
+    )
+
+
+def first_listing_rows(records: DataFrame, key: str = "path", time: str = "modification_time", item: str = "record_no") -> DataFrame:
+    """All records of each key's earliest listing, each key emitted once across the stream.
+
+    For sources where one listing yields several records (a JSON array file), the records
+    of the earliest listing are kept together; records of a repeated delivery of that same
+    listing (equal ``time``) are collapsed by ``item``.
+    """
+    import pandas as pd
+
+    def first(_key, frames, state):
+        if state.exists:
+            return
+        pdf = pd.concat(list(frames), ignore_index=True)
+        state.update((True,))
+        earliest = pdf[pdf[time] == pdf[time].min()]
+        yield earliest.drop_duplicates(subset=[item]).sort_values(item, kind="stable")
+
+    return records.groupBy(key).applyInPandasWithState(first, records.schema, "seen boolean", "append", "NoTimeout")
