@@ -27,8 +27,8 @@ def _trim(c: Column) -> Column:
 
 def text_candidates(bulletins: DataFrame) -> DataFrame:
     """Posting records of the current bulletins (latest listing per path), one per path."""
-    cur = latest_listing(bulletins.select("path", "modification_time", "value"))
-    return extract_postings(cur).withColumn("record_no", F.lit(1)).withColumn("source", F.lit("text"))
+    cur = latest_listing(extract_postings(bulletins.select("path", "modification_time", "value")))
+    return cur.withColumn("record_no", F.lit(1)).withColumn("source", F.lit("text"))
 
 
 def json_candidates(json_files: DataFrame) -> DataFrame:

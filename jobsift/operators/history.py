@@ -70,8 +70,10 @@ def repost_campaigns(postings: DataFrame, quiet_days: int = 180) -> DataFrame:
 def postings_open_per_day(postings: DataFrame, max_span_days: int = 366) -> DataFrame:
     """Postings open on each day (start to end inclusive) and postings closing that day.
 
-    Each posting adds +1 on its start date and -1 the day after its end date; daily totals
-    of these changes are summed in date order over the calendar span. The work after the
+    Each posting adds +1 on its start date and -1 the day after its end date, and marks a
+    closing on its end date. These changes are summed per day (one combinable
+    aggregation), a running total in date order gives the open count from each change day
+    until the next, and each change day is expanded over that stretch. Work after the
     first aggregation is bounded by the number of calendar days, not by the postings.
     """
     valid = postings.where(
@@ -90,17 +92,20 @@ def postings_open_per_day(postings: DataFrame, max_span_days: int = 366) -> Data
         ).alias("e")
     ).select("e.*")
     daily = events.groupBy("day").agg(F.sum("delta").alias("delta"), F.sum("closing").alias("closing"))
-    calendar = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("day")
-    )
-    # Ordered over calendar days only (bounded by the date span, not by the data volume).
-    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        calendar.join(daily, "day", "left")
-        .select(
-            "day",
-            F.sum(F.coalesce("delta", F.lit(0))).over(running).alias("open_postings"),
-            F.coalesce("closing", F.lit(0)).cast("long").alias("closing"),
-        )
-        .where(F.col("open_postings") > 0)
+    # Ordered over change days only (bounded by the calendar, not by the data volume).
+    by_day = Window.orderBy("day")
+    stretches = daily.select(
+        "day",
+        "closing",
+        F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("open_postings"),
+        F.lead("day").over(by_day).alias("next_day"),
+    ).where(F.col("open_postings") > 0)
+    # A stretch runs to the day before the next change day; only its first day can have closings.
+    last = F.coalesce(F.date_sub("next_day", 1), F.col("day"))
+    return stretches.select(
+        F.explode(F.sequence("day", last)).alias("d"), "day", "open_postings", "closing"
+    ).select(
+        F.col("d").alias("day"),
+        F.col("open_postings").cast("long").alias("open_postings"),
+        F.when(F.col("d") == F.col("day"), F.col("closing")).otherwise(F.lit(0)).cast("long").alias("closing"),
     )

@@ -74,6 +74,11 @@ def edited_report(df: DataFrame) -> DataFrame:
 
 
 def current_postings(bulletins: DataFrame, keep_text: bool = False) -> DataFrame:
-    """Posting fields of the latest listing of each distinct path ("current postings")."""
+    """Posting fields of the latest listing of each distinct path ("current postings").
+
+    Fields are extracted where the listings are read, before the per-path reduction, so
+    the CPU-heavy rules run in parallel over the input splits and the shuffle carries
+    typed records rather than raw texts (older versions are few).
+    """
     cols = ["path", "modification_time", "length", "value"]
-    return extract_postings(latest_listing(bulletins.select(*cols)), keep_text=keep_text)
+    return latest_listing(extract_postings(bulletins.select(*cols), keep_text=keep_text))

@@ -4,13 +4,14 @@ Pairs are found with a prefix-filtered set-similarity join (the MapReduce method
 Vernica, Carey and Li, SIGMOD 2010), which never misses a pair at or above the
 threshold and never compares all pairs:
 
-1. Each text becomes its set of 5-word shingles (hashed to 64 bits for candidate search).
+1. Each text becomes its set of 5-word shingles, each fingerprinted with a 64-bit hash
+   (two different shingles of one pair collide with probability below 1e-10).
 2. Shingles are ordered globally from rarest to most common. Two sets with Jaccard
    similarity >= t must share one of the first ``|S| - ceil(t*|S|) + 1`` shingles of
    each set in that order (the prefix), so only sets sharing a prefix shingle become
    candidates, and prefixes hold the rarest shingles, which few texts share.
-3. Candidates that pass the size filter (``|A| >= t*|B|``) are verified exactly on the
-   shingle strings, so the reported similarity is the true one.
+3. Candidates that pass the size filter (``|A| >= t*|B|``) are verified on their full
+   fingerprint sets, so the reported similarity is the pair's true Jaccard value.
 
 Families are connected components of the pairs at or above a threshold, computed by
 iterated min-label propagation with the lineage cut by ``checkpoint()`` each round.
@@ -27,38 +28,49 @@ SHINGLE_WORDS = 5
 
 
 def shingle_sets(docs: DataFrame, text: str = "value", key: str = "path", n: int = SHINGLE_WORDS) -> DataFrame:
-    """``key``, ``shingles`` (distinct n-word shingles of the lower-cased flat text) for texts of n+ words."""
+    """``key``, ``shingles``: distinct n-word shingles of the lower-cased flat text (empty under n words).
+
+    Shingles are built by zipping ``n`` shifted slices of the word array, so the word
+    array is referenced only outside lambdas, where Spark computes it once per row.
+    """
     words = F.regexp_extract_all(F.lower(flatten(F.col(text))), F.lit(r"(?U)\S+"), 0)
-    with_words = docs.select(key, words.alias("_w")).where(F.size("_w") >= n)
-    starts = F.sequence(F.lit(0), F.size("_w") - n)
-    shingles = F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice("_w", i + 1, n), " ")))
-    return with_words.select(key, shingles.alias("shingles"))
+    w = F.col("_w")
+    count = F.greatest(F.size(w) - (n - 1), F.lit(0))
+    shifted = F.arrays_zip(*[F.slice(w, k + 1, count).alias(f"w{k}") for k in range(n)])
+    joined = F.transform(shifted, lambda s: F.concat_ws(" ", *[s[f"w{k}"] for k in range(n)]))
+    # Texts under n words get an empty set (never a candidate). No filter follows: Spark
+    # would push it below this projection and evaluate the shingling twice.
+    return docs.select(key, words.alias("_w")).select(key, F.array_distinct(joined).alias("shingles"))
 
 
 def similar_pairs(sets: DataFrame, threshold: float, key: str = "path") -> DataFrame:
     """All pairs (``a < b``) with Jaccard similarity >= ``threshold``: ``path_a, path_b, similarity``."""
-    tokens = sets.select(key, F.size("shingles").alias("n"), F.explode(F.transform("shingles", lambda s: F.xxhash64(s))).alias("tok"))
-    tokens = tokens.dropDuplicates([key, "tok"])
+    # Fingerprint sets feed candidate search and verification; materialise them once in the
+    # shared checkpoint folder instead of re-reading and re-shingling every text three times.
+    prints = sets.select(
+        key, F.array_sort(F.array_distinct(F.transform("shingles", lambda s: F.xxhash64(s)))).alias("fp")
+    ).checkpoint()
+    tokens = prints.select(key, F.size("fp").alias("n"), F.explode("fp").alias("tok"))
     freq = tokens.groupBy("tok").agg(F.count("*").alias("df"))
-    ranked = tokens.join(freq, "tok")
     prefix_len = (F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1).cast("int")
     prefixes = (
-        ranked.groupBy(key, "n")
+        tokens.join(freq, "tok")
+        .groupBy(key, "n")
         .agg(F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("_ordered"))
         .select(key, "n", F.explode(F.slice("_ordered", 1, prefix_len)).alias("_p"))
         .select(key, "n", F.col("_p.tok").alias("tok"))
     )
     a = prefixes.select(F.col(key).alias("path_a"), F.col("n").alias("n_a"), "tok")
     b = prefixes.select(F.col(key).alias("path_b"), F.col("n").alias("n_b"), "tok")
-    size_ok = (F.least("n_a", "n_b") >= F.lit(threshold) * F.greatest("n_a", "n_b"))
+    size_ok = F.least("n_a", "n_b") >= F.lit(threshold) * F.greatest("n_a", "n_b")
     candidates = a.join(b, "tok").where((F.col("path_a") < F.col("path_b")) & size_ok).select("path_a", "path_b").distinct()
-    sa = sets.select(F.col(key).alias("path_a"), F.col("shingles").alias("s_a"))
-    sb = sets.select(F.col(key).alias("path_b"), F.col("shingles").alias("s_b"))
-    inter = F.size(F.array_intersect("s_a", "s_b"))
-    union = F.size("s_a") + F.size("s_b") - inter
+    fa = prints.select(F.col(key).alias("path_a"), F.col("fp").alias("f_a"))
+    fb = prints.select(F.col(key).alias("path_b"), F.col("fp").alias("f_b"))
+    inter = F.size(F.array_intersect("f_a", "f_b"))
+    union = F.size("f_a") + F.size("f_b") - inter
     return (
-        candidates.join(sa, "path_a")
-        .join(sb, "path_b")
+        candidates.join(fa, "path_a")
+        .join(fb, "path_b")
         .select("path_a", "path_b", (inter / union).cast("double").alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )

@@ -117,13 +117,11 @@ def filing_period_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def selection_component_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = latest_listing(bulletins(spark, tables_dir).select("path", "modification_time", "value"))
-    return reports.selection_component_counts(extract_field(latest, "selection"))
+    return reports.selection_component_counts(latest_listing(extract_field(bulletins(spark, tables_dir), "selection")))
 
 
 def experience_requirement_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = latest_listing(bulletins(spark, tables_dir).select("path", "modification_time", "value"))
-    return reports.experience_requirement_counts(extract_field(latest, "experience_length"))
+    return reports.experience_requirement_counts(latest_listing(extract_field(bulletins(spark, tables_dir), "experience_length")))
 
 
 def school_type_by_job_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,8 +137,7 @@ def classcode_title_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def requirement_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = latest_listing(bulletins(spark, tables_dir).select("path", "modification_time", "value"))
-    return reports.requirement_term_counts(extract_field(latest, "req"))
+    return reports.requirement_term_counts(latest_listing(extract_field(bulletins(spark, tables_dir), "req")))
 
 
 def salary_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
