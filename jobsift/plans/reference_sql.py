@@ -341,3 +341,32 @@ REFERENCE_SQL: dict[str, str] = {
     "duplicate_media_content": DUPLICATE_MEDIA_CONTENT_SQL,
     "quarantine_corrupt_json": QUARANTINE_CORRUPT_JSON_SQL,
 }
+
+_PUBLISHED = (
+    "file_name, start_date, end_date, salary_start, salary_end, classcode, req, notes, duties, selection, "
+    "experience_length, education_length, application_location"
+)
+
+UPSERT_POSTINGS_BY_PATH_SQL = f"""{CURRENT_POSTINGS_CTE}
+SELECT path, modification_time, {_PUBLISHED} FROM fields
+"""
+
+PARTITIONED_PUBLISH_BY_YEAR_SQL = f"""{CURRENT_POSTINGS_CTE}
+SELECT path, CAST(year(start_date) AS INT) AS open_year, {_PUBLISHED} FROM fields
+"""
+
+QUARANTINE_UNPARSED_BULLETINS_SQL = f"""{ALL_LISTINGS_FIELDS_CTE}
+SELECT path, modification_time, length,
+       CASE WHEN file_name IS NULL THEN 'blank' ELSE 'no_fields' END AS reason
+FROM fields
+WHERE file_name IS NULL
+   OR (classcode IS NULL AND start_date IS NULL AND end_date IS NULL AND salary_start IS NULL)
+"""
+
+REFERENCE_SQL.update(
+    {
+        "upsert_postings_by_path": UPSERT_POSTINGS_BY_PATH_SQL,
+        "partitioned_publish_by_year": PARTITIONED_PUBLISH_BY_YEAR_SQL,
+        "quarantine_unparsed_bulletins": QUARANTINE_UNPARSED_BULLETINS_SQL,
+    }
+)
