@@ -2,12 +2,15 @@
 
 A Spark ML pipeline (regex tokenizer, hashed term frequencies, IDF, logistic regression)
 is trained on current bulletins whose rule gives Full-time or Part-time, then applied to
-the ones it does not classify. Training and scoring are distributed Spark jobs; nothing
+the ones it does not classify. The model is kept only if it beats the majority class on
+a held-out split; otherwise the majority class is predicted. Training and scoring are distributed Spark jobs; nothing
 is collected to the driver.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StringIndexer
@@ -35,28 +38,71 @@ def fit_job_type_model(labelled: DataFrame, features: int = 1 << 18, seed: int =
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^A-Za-z]+", minTokenLength=3),
             HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0),
+            LogisticRegression(maxIter=50, regParam=0.3, elasticNetParam=0.0),
         ]
     )
     return pipeline.fit(labelled.where(F.col("job_type").isNotNull()))
 
 
+class JobTypeClassifier:
+    """A fitted classifier, or the majority job type when the classifier did not beat it."""
+
+    def __init__(self, model: PipelineModel | None, majority: str, majority_share: float):
+        self.model = model
+        self.majority = majority
+        self.majority_share = majority_share
+
+    def predict(self, unlabelled: DataFrame) -> DataFrame:
+        """``path``, ``job_type`` and ``confidence`` for rows with a ``text`` column."""
+        if self.model is None:
+            return unlabelled.select("path", F.lit(self.majority).alias("job_type"), F.lit(self.majority_share).alias("confidence"))
+        labels = self.model.stages[0].labels
+        scored = self.model.transform(unlabelled.withColumn("job_type", F.lit(labels[0])))
+        return scored.select(
+            "path",
+            F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1).alias("job_type"),
+            F.array_max(vector_to_array("probability")).alias("confidence"),
+        )
+
+
+def choose_job_type_classifier(labelled: DataFrame, features: int = 1 << 18, seed: int = 7) -> JobTypeClassifier:
+    """Fit on 80% of the labelled rows; keep the model only if it clearly beats the majority class on the rest.
+
+    When it does, the model is refitted on all labelled rows. Counts come back to the
+    driver as a handful of numbers; the data stays distributed.
+    """
+    labelled = labelled.where(F.col("job_type").isNotNull())
+    counts = labelled.groupBy("job_type").count().orderBy(F.col("count").desc(), F.col("job_type")).collect()
+    if not counts:
+        raise ValueError("no labelled bulletins to learn job types from")
+    majority, total = counts[0]["job_type"], sum(r["count"] for r in counts)
+    if len(counts) == 1:
+        return JobTypeClassifier(None, majority, 1.0)
+    train, valid = labelled.randomSplit([0.8, 0.2], seed=seed)
+    model = fit_job_type_model(train, features, seed)
+    checked = JobTypeClassifier(model, majority, 0.0).predict(valid.select("path", "text")).join(
+        valid.select("path", F.col("job_type").alias("truth")), "path"
+    )
+    agg = checked.agg(F.count("*").alias("n"), F.count(F.when(F.col("job_type") == F.col("truth"), 1)).alias("ok"),
+                      F.count(F.when(F.col("truth") == majority, 1)).alias("base")).first()
+    n = agg["n"]
+    # Keep the model only for a gain beyond two standard errors of the baseline accuracy.
+    p = agg["base"] / n if n else 1.0
+    margin = 2.0 * math.sqrt(max(p * (1.0 - p), 1e-9) / n) if n else 1.0
+    if n and (agg["ok"] - agg["base"]) / n > margin:
+        return JobTypeClassifier(fit_job_type_model(labelled, features, seed), majority, counts[0]["count"] / total)
+    return JobTypeClassifier(None, majority, counts[0]["count"] / total)
+
+
 def predict_job_type(postings: DataFrame, features: int = 1 << 18) -> DataFrame:
-    """Every current bulletin with its job type: the rule's when it has one, else the model's.
+    """Every current bulletin with its job type: the rule's when it has one, else a learned one.
 
-    Columns: path, job_type, source ('rule' or 'model'), confidence (model probability, 1.0 for rules).
+    Columns: path, job_type, source ('rule' or 'model'), confidence (1.0 for rules).
     """
     data = training_text(postings)
-    model = fit_job_type_model(data, features)
-    labels = model.stages[0].labels
-    unknown = data.where(F.col("job_type").isNull()).drop("job_type").withColumn("job_type", F.lit(labels[0]))
-    scored = model.transform(unknown).select(
-        "path",
-        F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1).alias("job_type"),
-        F.lit("model").alias("source"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    )
+    chooser = choose_job_type_classifier(data, features)
+    scored = chooser.predict(data.where(F.col("job_type").isNull()).select("path", "text")).withColumn("source", F.lit("model"))
     ruled = data.where(F.col("job_type").isNotNull()).select(
         "path", "job_type", F.lit("rule").alias("source"), F.lit(1.0).alias("confidence")
     )
-    return ruled.unionByName(scored)
+    return ruled.unionByName(scored.select("path", "job_type", "source", "confidence"))
