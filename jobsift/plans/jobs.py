@@ -191,14 +191,14 @@ def approx_salary_quantiles_by_job_type(spark: SparkSession, tables_dir: str, ac
 def approx_top_titles(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Titles holding at least ``share`` of all postings, with their counts.
 
-    Per-title counts are a combinable aggregation (one pass, map-side combined); the
-    total is a single number, fetched once, that turns the share into a count threshold.
-    The counts are exact, which is within any approximation bound.
+    Per-title counts are one combinable aggregation; the total is a scalar subquery over
+    those counts, so the threshold never leaves the cluster. The counts are exact, which
+    is within any approximation bound.
     """
     cur = current(spark, tables_dir).where(F.col("position").isNotNull())
-    counts = cur.groupBy(reports.normalised_title(F.col("position")).alias("title")).agg(F.count("*").alias("n")).cache()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("n") >= F.lit(share * total)).select("title", F.col("n").cast("double").alias("postings_est"))
+    counts = cur.groupBy(reports.normalised_title(F.col("position")).alias("title")).agg(F.count("*").alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.where(F.col("n") >= F.lit(share) * total).select("title", F.col("n").cast("double").alias("postings_est"))
 
 
 # ---------------------------------------------------------------- similarity
