@@ -32,18 +32,18 @@ def top_k_per_group(
     keys: Sequence[str],
     order: Sequence[Column],
     k: int,
+    salt_from: str,
     salt_buckets: int = 16,
-    salt_from: str | None = None,
 ) -> DataFrame:
     """Rows ranked 1..k per ``keys`` by ``order`` (a total order), in two rounds.
 
     Round one ranks within (keys, salt) sub-groups, so a hot key is split over
     ``salt_buckets`` tasks and each keeps at most ``k`` rows; round two ranks the at
     most ``k * salt_buckets`` survivors per key. ``salt_from`` names a column to hash
-    for the salt (any column that varies within a key).
+    for the salt (any column that varies within a key); hashing a column keeps the
+    result independent of input order and of task retries.
     """
-    salt_src = F.col(salt_from) if salt_from else F.monotonically_increasing_id()
-    salted = df.withColumn("__salt", F.pmod(F.xxhash64(salt_src), F.lit(salt_buckets)))
+    salted = df.withColumn("__salt", F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salt_buckets)))
     w1 = Window.partitionBy(*keys, "__salt").orderBy(*order)
     survivors = salted.withColumn("__r", F.row_number().over(w1)).where(F.col("__r") <= k).drop("__r", "__salt")
     w2 = Window.partitionBy(*keys).orderBy(*order)
