@@ -9,7 +9,6 @@ import json
 import os
 import re
 
-import pytest
 
 from jobsift.plans import jobs
 from jobsift.plans.tables import load
