@@ -25,8 +25,10 @@ def repost_salary_change(postings: DataFrame) -> DataFrame:
     within = base.withColumn("_pp", F.lag("path").over(same_day)).withColumn("_ps", F.lag("salary_start").over(same_day))
 
     by_day = Window.partitionBy("classcode").orderBy("start_date")
+    # Derived from the windowed rows, so both branches share one exchange (Spark reuses it)
+    # and the postings are read and extracted once.
     tails = (
-        base.groupBy("classcode", "start_date")
+        within.groupBy("classcode", "start_date")
         .agg(F.max_by(F.struct("path", "salary_start"), "path").alias("_tail"))
         .select(
             "classcode",
