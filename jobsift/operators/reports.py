@@ -205,3 +205,22 @@ def sample_bulletins_per_classcode(postings: DataFrame, per_class: int = 3) -> D
     )
     top = top_k_per_group(picks, ["classcode"], [F.col("pick"), F.col("path")], per_class, salt_from="path")
     return top.select("classcode", "path", "pick", "file_name")
+
+
+def classcode_salary_trend(postings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per class code and opening year: postings with pay and the median starting pay.
+
+    The median is ``percentile_approx`` (rank error at most n/``accuracy``; exact nearest
+    rank for groups smaller than ``accuracy``), a combinable aggregate, so a class code
+    with very many postings is summarised map-side.
+    """
+    return (
+        postings.where(F.col("classcode").isNotNull() & F.col("start_date").isNotNull() & F.col("salary_start").isNotNull())
+        .groupBy("classcode", F.year("start_date").alias("open_year"))
+        .agg(
+            F.count("*").alias("postings"),
+            F.percentile_approx("salary_start", 0.5, accuracy).alias("median_salary_start"),
+            F.min("salary_start").alias("min_salary_start"),
+            F.max("salary_start").alias("max_salary_start"),
+        )
+    )

@@ -156,6 +156,11 @@ def sample_bulletins_per_classcode(spark: SparkSession, tables_dir: str) -> Data
     return reports.sample_bulletins_per_classcode(current(spark, tables_dir))
 
 
+def classcode_salary_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median starting pay per class code and opening year, to follow pay over time."""
+    return reports.classcode_salary_trend(current(spark, tables_dir))
+
+
 def repost_salary_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.repost_salary_change(current(spark, tables_dir))
 

@@ -116,3 +116,19 @@ def test_compaction_keeps_rows_and_switches_version(spark, where):
     assert len([f for f in first.inputFiles()]) < 20
     compact_folder(spark, f"{base}/small", f"{base}/table")
     assert read_versioned(spark, f"{base}/table").count() == postings.count()
+
+
+def test_salary_trend_medians_are_nearest_rank(spark, where, current):
+    groups = {}
+    for r in current.where("classcode IS NOT NULL AND start_date IS NOT NULL AND salary_start IS NOT NULL").collect():
+        groups.setdefault((r.classcode, r.start_date.year), []).append(r.salary_start)
+    got = {(r.classcode, r.open_year): r for r in jobs.classcode_salary_trend(spark, where).collect()}
+    assert set(got) == set(groups)
+    import math
+
+    for key, values in groups.items():
+        values.sort()
+        row = got[key]
+        assert row.postings == len(values)
+        assert row.median_salary_start == values[max(1, math.ceil(0.5 * len(values))) - 1]
+        assert (row.min_salary_start, row.max_salary_start) == (values[0], values[-1])
