@@ -17,15 +17,7 @@ from typing import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobsift.functions.text import (
-    all_captures,
-    blank_to_null,
-    first_capture,
-    first_line,
-    flatten,
-    label_on_match,
-    trimmed_capture,
-)
+from jobsift.functions.text import all_captures, first_capture, first_line, label_on_match, trimmed_capture
 
 # Pattern fragments. An amount has thousands commas and optional cents, so sums under
 # $1,000 never count; number words are One..Ten capitalised plus one..five in lower case.
@@ -191,7 +183,8 @@ POSTING_RULES: dict[str, Rule] = {
     "application_location": Rule(application_location),
 }
 
-# The thirteen named extractors of the original streaming job, under their original names.
+# A thirteen-rule set under short extractor names: pay as one struct, dates as startdate and
+# enddate, requirement and application_loc; the default of apply_extractors.
 CLASSIC_EXTRACTORS: dict[str, Rule] = {
     "file_name": Rule(title, reads_flat=False),
     "position": Rule(title, reads_flat=False),
@@ -207,12 +200,3 @@ CLASSIC_EXTRACTORS: dict[str, Rule] = {
     "education_length": Rule(education_length),
     "application_loc": Rule(application_location),
 }
-
-__all__ = [
-    "Rule",
-    "as_rule",
-    "POSTING_RULES",
-    "CLASSIC_EXTRACTORS",
-    "blank_to_null",
-    "flatten",
-]
