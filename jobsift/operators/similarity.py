@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import flatten
+from jobsift.plans.tables import shared_dir
 
 SHINGLE_WORDS = 5
 
@@ -47,6 +48,7 @@ def similar_pairs(sets: DataFrame, threshold: float, key: str = "path") -> DataF
     """All pairs (``a < b``) with Jaccard similarity >= ``threshold``: ``path_a, path_b, similarity``."""
     # Fingerprint sets feed candidate search and verification; materialise them once in the
     # shared checkpoint folder instead of re-reading and re-shingling every text three times.
+    shared_dir(sets.sparkSession)
     prints = sets.select(
         key, F.array_sort(F.array_distinct(F.transform("shingles", lambda s: F.xxhash64(s)))).alias("fp")
     ).checkpoint()
@@ -84,6 +86,7 @@ def connected_components(edges: DataFrame, src: str = "path_a", dst: str = "path
     The lineage is cut with ``checkpoint()`` (the session's checkpoint folder) every round.
     """
     und = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).union(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))
+    shared_dir(edges.sparkSession)
     und = und.distinct().checkpoint()
     labels = und.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label")).withColumnRenamed("u", "node").checkpoint()
     while True:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,24 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), read from the session."""
-    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), read from the session.
+
+    The setting is also applied to the context, so ``DataFrame.checkpoint()`` writes there.
+    Only when it is unset and Spark runs in local mode (one machine is the whole cluster)
+    is a fresh local folder taken; on a cluster an unset folder is an error.
+    """
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that checkpoint or stage output need a folder "
-            "shared by all executors (set it on the session or cluster)"
-        )
-    return found.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs that checkpoint or stage output need a folder "
+                "shared by all executors (set it on the session or cluster)"
+            )
+        found = tempfile.mkdtemp(prefix="run-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
+    return (sc.getCheckpointDir() or found).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
