@@ -160,3 +160,44 @@ def test_quarantine_and_header_check(spark, data_dir):
     for r in checks:
         if not r.has_header:
             assert len(r.missing) == 16 and r.extra == []
+
+
+def test_json_key_drift_matches_python(spark, data_dir):
+    names = [f.name for f in POSTING_SCHEMA.fields]
+    for where in _tables(data_dir):
+        objects, files = {}, {}
+        for r in load(spark, where, "json_posting_files").collect():
+            text = r.body[1:] if r.body.startswith("\ufeff") else r.body
+            try:
+                doc = json.loads(text)
+            except ValueError:
+                continue
+            for obj in doc if isinstance(doc, list) else [doc]:
+                if not isinstance(obj, dict):
+                    continue
+                for key in obj:
+                    if key not in names:
+                        objects[key] = objects.get(key, 0) + 1
+                        files.setdefault(key, set()).add(r.path)
+        squash = {n.replace("_", ""): n for n in names}
+        want = sorted((k, objects[k], len(files[k]), squash.get(re.sub("[^a-z0-9]", "", k.lower()))) for k in objects)
+        got = sorted(tuple(r) for r in jobs.json_key_drift_report(spark, where).collect())
+        assert got == want, where
+
+
+def test_csv_header_check_matches_python(spark, data_dir):
+    names = [f.name for f in POSTING_SCHEMA.fields]
+    for where in _tables(data_dir):
+        want = []
+        for r in load(spark, where, "csv_posting_files").collect():
+            body = r.body[1:] if r.body.startswith("\ufeff") else r.body
+            first = re.split(r"\r|\n", body, maxsplit=1)[0]
+            header = [re.sub(r'^[\s"]+|[\s"]+$', "", n) for n in first.split(",")]
+            known = [n for n in header if n in names]
+            has = bool(known)
+            missing = [n for n in names if n not in header] if has else names
+            extra = [n for n in header if n not in names] if has else []
+            reordered = has and len(known) == len(header) and known != [n for n in names if n in known]
+            want.append((r.path, has, missing, extra, reordered))
+        got = [(r.path, r.has_header, r.missing, r.extra, r.reordered) for r in jobs.csv_header_check(spark, where).collect()]
+        assert sorted(got, key=repr) == sorted(want, key=repr), where
