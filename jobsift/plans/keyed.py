@@ -1,22 +1,27 @@
-"""Keyed Parquet tables merged batch by batch: upserts and first-seen registries.
-
-A keyed table holds one row per key. Merging a batch keeps, per key, the row that wins
-an ordering (the newest listing for an upsert, the earliest for a first-seen registry);
-rows that lose or tie change nothing, so replaying a batch is harmless and a stream
-that restarts from its checkpoint has an exactly-once effect. Each merge is a
-map-side-combined aggregation over (stored rows + batch) written as a new version of
-the table (see :mod:`jobsift.plans.publish`), so readers never see a half-merged table.
+"""Keyed Parquet tables merged batch by batch: upserts and small keyed results.
+
+A keyed table holds one row per key; merging keeps, per key, the row that wins an
+ordering (the newest listing for an upsert). Rows that lose or tie change nothing, so
+replaying a batch is harmless and a stream that restarts from its checkpoint has an
+exactly-once effect.
+
+Two layouts: :func:`merge_into` rewrites a small table (a result keyed by week or
+kind) as a new version per merge; :class:`MergeOnReadTable` appends each batch as a
+delta and resolves winners when read, so a merge into a large table (postings keyed
+by path) costs the size of the batch.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators.extract import extract_postings
-from jobsift.plans.publish import current_version, read_versioned, write_version
+from jobsift.plans.publish import _exists, _newest_delta, _read_text, _replace, current_version, write_version
 from jobsift.schema import PUBLISHED_COLUMNS
 
 
@@ -49,18 +54,92 @@ def posting_records(listings: DataFrame) -> DataFrame:
     )
 
 
+class MergeOnReadTable:
+    """A keyed table kept as a compacted base plus appended delta batches.
+
+    ``append`` writes a batch (already reduced to one row per key) as a new delta folder:
+    the cost of a merge is the size of the batch, not of the table, and a replayed batch
+    only adds an identical delta, which changes nothing. ``read`` keeps, per key, the
+    winning row of base and deltas with a map-side-combined aggregation. ``compact``
+    writes that result as a new base version (atomic pointer switch) and records the
+    newest delta it folded in, so later reads skip older deltas. Deltas are never
+    deleted by the table; retention is left to the operator of the storage.
+    """
+
+    DELTAS = "deltas"
+    FOLDED = "_FOLDED"
+
+    def __init__(self, root: str, key: Sequence[str], order: Sequence[str], latest: bool = True):
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self.order = list(order)
+        self.latest = latest
+
+    def _order_cols(self) -> list[Column]:
+        return [F.col(c) for c in self.order]
+
+    def append(self, batch: DataFrame) -> str:
+        """Write one batch as a delta; returns its folder."""
+        name = f"batch={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        reduced = keep_per_key(batch, self.key, self._order_cols(), self.latest)
+        reduced.write.mode("errorifexists").parquet(f"{self.root}/{self.DELTAS}/{name}")
+        return name
+
+    def _folded(self, spark: SparkSession) -> str | None:
+        return _read_text(spark, f"{self.root}/{self.FOLDED}")
+
+    def read(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+        """Current rows: one per key, the winner among the base and the deltas not yet folded."""
+        parts = []
+        base = current_version(spark, self.root)
+        if base is not None:
+            parts.append(spark.read.parquet(base).select(*columns))
+        if _exists(spark, f"{self.root}/{self.DELTAS}"):
+            deltas = spark.read.parquet(f"{self.root}/{self.DELTAS}")
+            folded = self._folded(spark)
+            if folded:
+                deltas = deltas.where(F.col("batch") > F.lit(folded))
+            parts.append(deltas.select(*columns))
+        if not parts:
+            raise FileNotFoundError(f"nothing written under {self.root}")
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return keep_per_key(rows, self.key, self._order_cols(), self.latest)
+
+    def compact(self, spark: SparkSession, columns: Sequence[str]) -> str:
+        """Fold every delta written so far into a new base version."""
+        newest = _newest_delta(spark, f"{self.root}/{self.DELTAS}")
+        version = write_version(self.read(spark, columns), self.root)
+        if newest:
+            _replace(spark, f"{self.root}/{self.FOLDED}", newest)
+        return version
+
+
+RECORD_COLUMNS = ["path", "modification_time", *PUBLISHED_COLUMNS]
+
+
+def postings_table(root: str) -> MergeOnReadTable:
+    """The path-keyed postings table: newest listing per path wins."""
+    return MergeOnReadTable(root, ["path"], ["modification_time"], latest=True)
+
+
 def upsert_postings_by_path(spark: SparkSession, root: str, listings: DataFrame) -> str:
     """Apply bulletin listings to the path-keyed postings table: insert new paths, replace with newer listings.
 
     The batch is first reduced to its newest listing per path, so only winning texts are
-    extracted; an equal or older listing than the stored one changes nothing.
+    extracted; the records are appended as one delta. An equal or older listing than the
+    stored one changes nothing when the table is read.
     """
     newest = keep_per_key(
         listings.select("path", "modification_time", "value"), ["path"], [F.col("modification_time")], latest=True
     )
-    return merge_into(spark, root, posting_records(newest), ["path"], [F.col("modification_time")], latest=True)
+    return postings_table(root).append(posting_records(newest))
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:
-    """Current rows of a keyed table."""
-    return read_versioned(spark, root)
+    """Current rows of the path-keyed postings table."""
+    return postings_table(root).read(spark, RECORD_COLUMNS)
+
+
+def compact_table(spark: SparkSession, root: str) -> str:
+    """Fold the postings table's deltas into a new base version."""
+    return postings_table(root).compact(spark, RECORD_COLUMNS)

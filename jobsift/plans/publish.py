@@ -47,19 +47,28 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the current version of a versioned table, or None if nothing is published."""
-    name = _read_text(spark, f"{root}/{POINTER}")
-    return f"{root}/{name}" if name else None
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath))
 
 
-def commit_version(spark: SparkSession, root: str, version: str) -> None:
-    """Atomically make ``version`` (a folder name under ``root``) the current one."""
-    tmp = f"{root}/.{POINTER}.{uuid.uuid4().hex}"
-    _write_text(spark, tmp, version)
+def _newest_delta(spark: SparkSession, folder: str) -> str | None:
+    """Name of the newest ``batch=...`` delta folder (names sort by write time)."""
+    fs, hpath, _ = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    batches = sorted(n.split("=", 1)[1] for n in names if n.startswith("batch="))
+    return batches[-1] if batches else None
+
+
+def _replace(spark: SparkSession, path: str, text: str) -> None:
+    """Atomically replace a small text file (write a temporary file, then rename over)."""
+    parent = path.rsplit("/", 1)[0]
+    tmp = f"{parent}/.{path.rsplit('/', 1)[1]}.{uuid.uuid4().hex}"
+    _write_text(spark, tmp, text)
     fs, src, jvm = _fs(spark, tmp)
-    dst = jvm.org.apache.hadoop.fs.Path(f"{root}/{POINTER}")
-    # rename() does not replace on every file system; rename over a fresh name, then swap.
+    dst = jvm.org.apache.hadoop.fs.Path(path)
     if fs.exists(dst):
         ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(src.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
         overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
@@ -69,6 +78,17 @@ def commit_version(spark: SparkSession, root: str, version: str) -> None:
         fs.rename(src, dst)
 
 
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the current version of a versioned table, or None if nothing is published."""
+    name = _read_text(spark, f"{root}/{POINTER}")
+    return f"{root}/{name}" if name else None
+
+
+def commit_version(spark: SparkSession, root: str, version: str) -> None:
+    """Atomically make ``version`` (a folder name under ``root``) the current one."""
+    _replace(spark, f"{root}/{POINTER}", version)
+
+
 def new_version_name() -> str:
     return f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsift.plans import jobs
-from jobsift.plans.keyed import read_table, upsert_postings_by_path
+from jobsift.plans.keyed import compact_table, read_table, upsert_postings_by_path
 from jobsift.plans.publish import compact_folder, read_versioned
 from jobsift.plans.tables import load
 from jobsift.operators.reports import normalised_title
@@ -104,6 +104,9 @@ def test_upsert_is_order_and_replay_independent(spark, where):
     b = sorted(map(tuple, read_table(spark, root_b).collect()), key=repr)
     assert a == b
     assert len(a) == listings.select("path").distinct().count()
+    compact_table(spark, root_b)
+    upsert_postings_by_path(spark, root_b, listings.where(late))
+    assert sorted(map(tuple, read_table(spark, root_b).collect()), key=repr) == a
 
 
 def test_compaction_keeps_rows_and_switches_version(spark, where):
