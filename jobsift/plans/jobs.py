@@ -82,18 +82,22 @@ extract_school_type = _field("school_type")
 
 
 def dedupe_bulletin_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct (path, modification time): repeated deliveries collapse, every version is kept."""
     return distinct_listings(load(spark, tables_dir, "bulletin_files"))
 
 
 def latest_bulletin_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current state of the bulletin folder: each path's most recent listing."""
     return latest_listing(load(spark, tables_dir, "bulletin_files"))
 
 
 def edited_bulletin_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulletin files rewritten after first delivery, with first and last version times, sizes and whether the text changed."""
     return edited_report(load(spark, tables_dir, "bulletin_files"))
 
 
 def text_hygiene_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listing: line endings, byte-order mark, no-break spaces, tabs, non-ASCII characters, line count and layout."""
     return quality.text_hygiene_report(bulletins(spark, tables_dir))
 
 
@@ -101,58 +105,72 @@ def text_hygiene_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salary_range_by_classcode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay range offered per class code across its current bulletins."""
     return reports.salary_range_by_classcode(current(spark, tables_dir))
 
 
 def postings_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings opened per calendar month, with distinct class codes and online-only postings."""
     return reports.postings_per_month(current(spark, tables_dir))
 
 
 def open_postings_on_date(spark: SparkSession, tables_dir: str, day: dt.date = OPEN_ON) -> DataFrame:
+    """Postings open for applications on ``day`` (both ends inclusive)."""
     return reports.open_postings_on_date(current(spark, tables_dir), day)
 
 
 def filing_period_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length of the application window per opening year."""
     return reports.filing_period_stats(current(spark, tables_dir))
 
 
 def selection_component_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each exam component appears in current bulletins, and in how many."""
     return reports.selection_component_counts(latest_listing(extract_field(bulletins(spark, tables_dir), "selection")))
 
 
 def experience_requirement_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bulletins per required years of full-time experience (number words as numbers)."""
     return reports.experience_requirement_counts(latest_listing(extract_field(bulletins(spark, tables_dir), "experience_length")))
 
 
 def school_type_by_job_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-count of job type against the school type a posting names."""
     return reports.school_type_by_job_type(current(spark, tables_dir))
 
 
 def top_titles_by_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most posted normalised job titles."""
     return reports.top_titles_by_postings(current(spark, tables_dir))
 
 
 def classcode_title_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class codes posted under two or more normalised titles (typos or reused codes)."""
     return reports.classcode_title_conflicts(current(spark, tables_dir))
 
 
 def requirement_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty most frequent terms of the requirements sections."""
     return reports.requirement_term_counts(latest_listing(extract_field(bulletins(spark, tables_dir), "req")))
 
 
 def salary_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of starting pay in bands of 10,000."""
     return reports.salary_band_counts(current(spark, tables_dir))
 
 
 def validate_posting_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current postings whose pay or dates are inverted, one row per failed check."""
     return reports.validate_posting_ranges(current(spark, tables_dir))
 
 
 def latest_posting_per_classcode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recent posting of each class code."""
     return reports.latest_posting_per_classcode(current(spark, tables_dir))
 
 
 def sample_bulletins_per_classcode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable review sample: up to three bulletins per class code, picked by path hash."""
     return reports.sample_bulletins_per_classcode(current(spark, tables_dir))
 
 
@@ -162,14 +180,17 @@ def classcode_salary_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repost_salary_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Starting-pay change of each posting against the previous posting of its class code."""
     return history.repost_salary_change(current(spark, tables_dir))
 
 
 def repost_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hiring campaigns per class code, split by quiet gaps of more than 180 days."""
     return history.repost_campaigns(current(spark, tables_dir))
 
 
 def postings_open_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings open and closing on each calendar day."""
     return history.postings_open_per_day(current(spark, tables_dir))
 
 
@@ -210,17 +231,20 @@ def approx_top_titles(spark: SparkSession, tables_dir: str, share: float = 0.01)
 
 
 def near_duplicate_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of current bulletins with shingle similarity of at least 0.8 (every pair at 0.9 or more is found)."""
     latest = latest_listing(bulletins(spark, tables_dir).select("path", "modification_time", "value"))
     return similarity.similar_pairs(similarity.shingle_sets(latest), NEAR_DUPLICATE_THRESHOLD)
 
 
 def near_duplicate_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Families of near-copies: connected components of pairs with similarity of at least 0.8."""
     latest = latest_listing(bulletins(spark, tables_dir).select("path", "modification_time", "value"))
     pairs = similarity.similar_pairs(similarity.shingle_sets(latest), FAMILY_THRESHOLD)
     return similarity.near_duplicate_families(pairs, FAMILY_THRESHOLD)
 
 
 def predict_job_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job type of every current bulletin: the rule's, else a learned one."""
     return _predict_job_type(current(spark, tables_dir, keep_text=True))
 
 
@@ -228,14 +252,17 @@ def predict_job_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def media_kind_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attachment inventory per kind: files, bytes, distinct contents, largest size."""
     return media.media_kind_summary(load(spark, tables_dir, "media_files"))
 
 
 def media_signature_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attachments whose leading bytes contradict their file extension."""
     return media.media_signature_mismatch(load(spark, tables_dir, "media_files"))
 
 
 def duplicate_media_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of attachment paths with byte-identical content."""
     return media.duplicate_media_content(load(spark, tables_dir, "media_files"))
 
 
@@ -243,27 +270,33 @@ def duplicate_media_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_json_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posting records of every JSON posting file under the declared schema."""
     return feeds_parser.parse_json_postings(load(spark, tables_dir, "json_posting_files"))
 
 
 def read_csv_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posting records of every CSV posting file with a header; headerless files give none."""
     return feeds_parser.parse_csv_postings(load(spark, tables_dir, "csv_posting_files"))
 
 
 def quarantine_corrupt_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON posting files that are empty or not one complete JSON value, with the reason."""
     found = feeds_parser.json_problems(load(spark, tables_dir, "json_posting_files"))
     return found.select("path", "modification_time", "chars", "reason")
 
 
 def json_key_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Off-schema keys in JSON postings, how often they occur and the field each probably meant."""
     return feeds_parser.json_key_drift(load(spark, tables_dir, "json_posting_files"))
 
 
 def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each CSV file's header against the schema: missing, extra and reordered names."""
     return feeds_parser.csv_header_check(load(spark, tables_dir, "csv_posting_files"))
 
 
 def field_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source (text, json, csv) and posting field: records and how many carry a value."""
     text = _extract_postings(bulletins(spark, tables_dir).select("path", "modification_time", "value"))
     js = read_json_postings(spark, tables_dir)
     cs = read_csv_postings(spark, tables_dir)
@@ -271,16 +304,19 @@ def field_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_postings_across_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per posting key (class code, opening date) across bulletins, JSON and CSV, preferring bulletins."""
     return feeds.dedupe_postings_across_sources(
         bulletins(spark, tables_dir), load(spark, tables_dir, "json_posting_files"), load(spark, tables_dir, "csv_posting_files")
     )
 
 
 def cross_source_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings described by a bulletin and a JSON record whose pay or deadline disagree."""
     return feeds.cross_source_conflicts(bulletins(spark, tables_dir), load(spark, tables_dir, "json_posting_files"))
 
 
 def enrich_text_postings_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bulletins with empty fields filled from the feed record of the same posting key."""
     return feeds.enrich_text_postings(
         bulletins(spark, tables_dir), load(spark, tables_dir, "json_posting_files"), load(spark, tables_dir, "csv_posting_files")
     )
