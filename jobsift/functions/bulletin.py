@@ -24,7 +24,13 @@ from jobsift.functions.text import all_captures, first_capture, first_line, labe
 AMOUNT = r"\d{1,3}(?:,\d{3})+(?:\.\d\d)?"
 COUNT = r"One|Two|Three|Four|Five|Six|Seven|Eight|Nine|Ten|one|two|three|four|five"
 MONTH = r"JANUARY|FEBRUARY|MARCH|APRIL|MAY|JUNE|JULY|AUGUST|SEPTEMBER|OCTOBER|NOVEMBER|DECEMBER"
+# First letters of those month names: a lookahead on them lets the regex engine skip most
+# positions before trying the twelve names (same matches, several times faster).
+MONTH_INITIALS = "ADFJMNOS"
 PLURAL = r"(?:S|\(S\))?"
+# First letters of the number words and of the school kinds, used the same way.
+COUNT_INITIALS = "OTFSENotf"
+SCHOOL_INITIALS = "chtu"
 
 # The bulletin patterns, one per field; ".portal" entries are the fallbacks.
 CLASSCODE = r"Class Code: +(\d+)"
@@ -32,18 +38,18 @@ CLASSCODE_PORTAL = r"JOB NUMBER +(\d+)"
 SALARY = rf"\$({AMOUNT}) *(?:to|-) *\$({AMOUNT})(?: +and +\$({AMOUNT}) +to +\$({AMOUNT}))?"
 START_DATE = r"Open [Dd]ate: +(\d\d-\d\d-\d\d)\b"
 START_DATE_PORTAL = r"OPENING DATE +(\d\d/\d\d/\d{4})"
-END_DATE = rf"((?:{MONTH}) \d{{1,2}}, \d{{4}})"
+END_DATE = rf"((?=[{MONTH_INITIALS}])(?:{MONTH}) \d{{1,2}}, \d{{4}})"
 END_DATE_PORTAL = r"to \d{1,2}:\d\d [ap]\.m\.,? [A-Z][a-z]+, ([A-Z][a-z]+ \d{1,2}, \d{4})"
 REQUIREMENTS = rf"(?s)REQUIREMENT{PLURAL}/ ?MINIMUM QUALIFICATION{PLURAL}(.*)PROCESS NOTE"
 NOTES = r"(?s)NOTES?:(.*?)DUTIES"
 NOTES_PORTAL = r"(?s)NOTES:(.*?)NOTICE:"
 DUTIES = r"(?s)DUTIES:?(.*?)REQ[A-Z]"
 SELECTION = r"([A-Z][a-z]+) \. "
-EXPERIENCE_LENGTH = rf"\b({COUNT}) years? of full[- ]time"
-EDUCATION_LENGTH = rf"\b({COUNT})[- ]years? (?:college|university)"
+EXPERIENCE_LENGTH = rf"\b(?=[{COUNT_INITIALS}])({COUNT}) years? of full[- ]time"
+EDUCATION_LENGTH = rf"\b(?=[{COUNT_INITIALS}])({COUNT})[- ]years? (?:college|university)"
 ONLINE = r"(?i)applications? will only be accepted on-?line"
 JOB_TYPE = r"JOB TYPE +(FULL|PART)-TIME"
-SCHOOL_TYPE = r"(?i)\b(college or university|high school|trade school|college|university)\b"
+SCHOOL_TYPE = rf"(?i)\b(?=[{SCHOOL_INITIALS}])(college or university|high school|trade school|college|university)\b"
 
 ONLINE_LABEL = "Online"
 OFFLINE_LABEL = "Mail or In Person"
