@@ -135,3 +135,15 @@ def test_salary_trend_medians_are_nearest_rank(spark, where, current):
         assert row.postings == len(values)
         assert row.median_salary_start == values[max(1, math.ceil(0.5 * len(values))) - 1]
         assert (row.min_salary_start, row.max_salary_start) == (values[0], values[-1])
+
+
+def test_year_filter_reads_only_that_partition(spark, where):
+    from jobsift.plans.publish import publish_partitioned_by_year
+
+    out = f"{spark.sparkContext.getCheckpointDir()}/test-by-year-{uuid.uuid4().hex}"
+    publish_partitioned_by_year(jobs.current(spark, where), out)
+    one_year = spark.read.parquet(out).where("open_year = 2019")
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    # The year predicate is a partition filter: only the open_year=2019 folder is listed and read.
+    assert "PartitionFilters: [isnotnull(open_year" in plan and "(open_year#" in plan
+    assert one_year.count() == jobs.current(spark, where).where(F.year("start_date") == 2019).count()
