@@ -53,3 +53,13 @@ def diff(a: list, b: list, limit: int = 3) -> str:
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
     return f"spark-only={only_a}\nsql-only={only_b}"
+
+
+def odd_dir(data_dir: str) -> str | None:
+    """The folder of odd tables (nulls, repeats): inside the data folder, or beside it."""
+    import os
+
+    for candidate in (os.path.join(data_dir, "odd"), os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")):
+        if os.path.isdir(candidate):
+            return candidate
+    return None

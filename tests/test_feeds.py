@@ -14,7 +14,7 @@ from jobsift.plans import jobs
 from jobsift.plans.tables import load
 from jobsift.schema import POSTING_SCHEMA
 from jobsift.sources.postings import parse_json_postings
-from tests.compare import norm
+from tests.compare import norm, odd_dir
 
 DATE = re.compile(r"^(\d{4}-\d{2}-\d{2})(?:[^0-9]|$)")
 NUMBER = re.compile(r"^[+-]?\d+(?:\.\d+)?$")
@@ -66,8 +66,8 @@ def _canon(row):
 
 
 def _tables(data_dir):
-    odd = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
-    return [os.path.join(data_dir, "sf0.01")] + ([odd] if os.path.isdir(odd) else [])
+    odd = odd_dir(data_dir)
+    return [os.path.join(data_dir, "sf0.01")] + ([odd] if odd else [])
 
 
 def test_json_reader_matches_python_json(spark, data_dir):

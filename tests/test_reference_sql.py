@@ -8,16 +8,12 @@ import pytest
 
 from jobsift.plans import jobs
 from jobsift.plans.reference_sql import REFERENCE_SQL
-from tests.compare import diff, duck, rows_of_spark, rows_of_sql
+from tests.compare import diff, duck, odd_dir, rows_of_spark, rows_of_sql
 
 
 def _tables(data_dir: str, name: str) -> str:
-    if name == "odd":
-        path = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
-        path = path if os.path.isdir(path) else os.path.join(data_dir, "odd")
-    else:
-        path = os.path.join(data_dir, name)
-    if not os.path.isdir(path):
+    path = odd_dir(data_dir) if name == "odd" else os.path.join(data_dir, name)
+    if not path or not os.path.isdir(path):
         pytest.skip(f"no tables at {path}")
     return path
 

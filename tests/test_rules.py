@@ -68,8 +68,9 @@ def test_rule_case(extracted, i):
 def test_one_row_per_listing_and_no_failure_on_odd_tables(spark, data_dir):
     import os
 
-    odd = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
-    tables = odd if os.path.isdir(odd) else os.path.join(data_dir, "sf0.01")
+    from tests.compare import odd_dir
+
+    tables = odd_dir(data_dir) or os.path.join(data_dir, "sf0.01")
     listings = load(spark, tables, "bulletin_files")
     out = extract_postings(listings)
     assert out.count() == listings.count()
