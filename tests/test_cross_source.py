@@ -9,14 +9,16 @@ import pytest
 from jobsift.operators import feeds
 from jobsift.plans import jobs
 from jobsift.plans.tables import load
-from tests.compare import norm
+from tests.compare import norm, odd_dir
 
 RANK = {"text": 0, "json": 1, "csv": 2}
 
 
-@pytest.fixture(scope="module")
-def setup(spark, data_dir):
-    where = os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def setup(request, spark, data_dir):
+    where = odd_dir(data_dir) if request.param == "odd" else os.path.join(data_dir, request.param)
+    if not where:
+        pytest.skip("no odd tables")
     b, j, c = (load(spark, where, t) for t in ("bulletin_files", "json_posting_files", "csv_posting_files"))
     cols = ["source", "path", "modification_time", "record_no", "classcode", "start_date", "file_name",
             "end_date", "salary_start", "salary_end", "selection", "job_type", "school_type"]

@@ -17,9 +17,13 @@ def _shingles(value: str):
     return {" ".join(words[i : i + 5]) for i in range(len(words) - 4)} if len(words) >= 5 else None
 
 
-@pytest.fixture(scope="module")
-def brute(spark, data_dir):
-    where = os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def brute(request, spark, data_dir):
+    from tests.compare import odd_dir
+
+    where = odd_dir(data_dir) if request.param == "odd" else os.path.join(data_dir, request.param)
+    if not where:
+        pytest.skip("no odd tables")
     latest = {}
     for r in load(spark, where, "bulletin_files").collect():
         if r.path not in latest or r.modification_time > latest[r.path][0]:
