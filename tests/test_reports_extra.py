@@ -147,3 +147,32 @@ def test_year_filter_reads_only_that_partition(spark, where):
     # The year predicate is a partition filter: only the open_year=2019 folder is listed and read.
     assert "PartitionFilters: [isnotnull(open_year" in plan and "(open_year#" in plan
     assert one_year.count() == jobs.current(spark, where).where(F.year("start_date") == 2019).count()
+
+
+def test_fill_rates_count_non_null_fields(spark, where):
+    from jobsift.operators.extract import extract_postings
+    from jobsift.schema import POSTING_FIELDS
+
+    sources = {
+        "text": extract_postings(load(spark, where, "bulletin_files").select("path", "modification_time", "value")),
+        "json": jobs.read_json_postings(spark, where),
+        "csv": jobs.read_csv_postings(spark, where),
+    }
+    want = set()
+    for source, df in sources.items():
+        rows = df.collect()
+        for field in POSTING_FIELDS:
+            want.add((source, field, len(rows), sum(1 for r in rows if r[field] is not None)))
+    got = {tuple(r) for r in jobs.field_fill_rates(spark, where).collect()}
+    assert got == want
+
+
+def test_routing_keeps_every_listing_once(spark, where):
+    from jobsift.operators.quality import route_bulletins, split_routes
+
+    listings = load(spark, where, "bulletin_files")
+    published, quarantined = split_routes(route_bulletins(listings))
+    assert published.count() + quarantined.count() == listings.count()
+    from jobsift.schema import PUBLISHED_COLUMNS
+
+    assert published.columns == PUBLISHED_COLUMNS
