@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 
@@ -51,10 +52,12 @@ def test_approx_quartiles_within_rank_bounds(spark, where, current):
         assert got[key].postings == n
         for q, name in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75")]:
             v = getattr(got[key], name)
+            if n < 100:
+                # Small groups: exactly the nearest-rank value, rank ceil(q * n).
+                assert v == values[max(1, math.ceil(q * n)) - 1], (key, name, v)
+                continue
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
-            assert ranks, (key, name)
-            slack = 0.01 * n if n >= 100 else 1
-            assert any(abs(r - q * n) <= slack for r in ranks), (key, name, v)
+            assert any(abs(r - q * n) <= 0.01 * n for r in ranks), (key, name, v)
 
 
 def test_approx_top_titles_bounds(spark, where, current):
