@@ -58,9 +58,19 @@ def new_files_per_hour(files: DataFrame) -> DataFrame:
     )
 
 
+def with_classcode(docs: DataFrame) -> DataFrame:
+    """Adds the class code extracted from the bulletin text (``value``)."""
+    return docs.withColumn("classcode", rules.classcode(flatten(F.col("value"))))
+
+
+def counts_by_classcode(rows: DataFrame) -> DataFrame:
+    """Postings per class code (NULL its own row) from rows with a ``classcode`` column."""
+    return rows.groupBy("classcode").agg(F.count("*").alias("postings"))
+
+
 def running_counts_by_classcode(docs: DataFrame) -> DataFrame:
     """Postings per class code (NULL its own row) from bulletin texts (``value``)."""
-    return docs.groupBy(rules.classcode(flatten(F.col("value"))).alias("classcode")).agg(F.count("*").alias("postings"))
+    return counts_by_classcode(with_classcode(docs))
 
 
 def media_bytes_per_kind(files: DataFrame) -> DataFrame:
@@ -85,15 +95,20 @@ def postings_per_open_week(docs: DataFrame, delay: str = "30 days") -> DataFrame
     )
 
 
+def with_start_date(docs: DataFrame) -> DataFrame:
+    """path, modification_time and the opening date extracted from the bulletin text (``value``)."""
+    return docs.select("path", "modification_time", rules.start_date(flatten(F.col("value"))).alias("start_date"))
+
+
+def late_openings(rows: DataFrame, min_lag_days: int = 365) -> DataFrame:
+    """Rows (path, modification_time, start_date) arriving more than ``min_lag_days`` after opening."""
+    lag = F.datediff(utc_date(F.col("modification_time")), F.col("start_date"))
+    return rows.withColumn("lag_days", lag).where(F.col("lag_days") > min_lag_days)
+
+
 def late_bulletins(docs: DataFrame, min_lag_days: int = 365) -> DataFrame:
     """Bulletins arriving more than ``min_lag_days`` after their opening date."""
-    opened = rules.start_date(flatten(F.col("value")))
-    lag = F.datediff(utc_date(F.col("modification_time")), F.col("start_date"))
-    return (
-        docs.select("path", "modification_time", opened.alias("start_date"))
-        .withColumn("lag_days", lag)
-        .where(F.col("lag_days") > min_lag_days)
-    )
+    return late_openings(with_start_date(docs), min_lag_days)
 
 
 def start_complete(agg: DataFrame, root: str, checkpoint: str, available_now: bool = False, trigger: str = "3 seconds") -> StreamingQuery:
@@ -140,9 +155,12 @@ def start_upsert_by_path(listings: DataFrame, root: str, checkpoint: str, availa
 
 
 def late_bulletins_from_log(listings: DataFrame, min_lag_days: int = 365) -> DataFrame:
-    """Late-arrival report over a stream of listings: each path once, from its earliest listing."""
-    firsts = first_per_key(listings.select("path", "modification_time", "value"), "path", ["modification_time"])
-    return late_bulletins(firsts, min_lag_days)
+    """Late-arrival report over a stream of listings: each path once, from its earliest listing.
+
+    The opening date is extracted before the keyed state, so bulletin texts stay in the JVM.
+    """
+    firsts = first_per_key(with_start_date(listings), "path", ["modification_time"])
+    return late_openings(firsts, min_lag_days)
 
 
 def first_copies(listings: DataFrame) -> DataFrame:
