@@ -8,7 +8,8 @@ with members and not with their square. Candidates are confirmed on the full shi
 
 A star alone could miss two members that are alike although neither is like the centre.
 Buckets whose members still fall into different groups are therefore taken up again with
-another centre, until each has one group or no member left to compare.
+other centres, until each has one group or no member left to compare. Documents that no
+other could match, for the shingles that only they have, are left out of that.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ from jobsift.plans.tables import load
 SHINGLE_WORDS = 5
 #: With 32 bands of 5 bins, two documents of similarity 0.85 share no bucket once in 10^8 cases.
 BANDS, BAND_BINS = 32, 5
-#: Buckets with so few members left after the first star are compared in full.
-SMALL_BUCKET = 24
 
 
 def shingle_sets(found: W.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,34 +149,60 @@ def near_duplicate_groups(
         if not links.isEmpty():
             joined = connected_components(links, "group_a", "group_b").select(F.col("node").alias("component"), F.col("component").alias("joined"))
             labels = settled(labels.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component")))
-        open_ = placed.where("not is_centre").select("bucket", "node")
+        open_ = placed.where("not is_centre").drop("component", "is_centre")
+        if turn == 0:
+            reach = _reach(_undecided(open_, labels, turn), shingles, percent)
+            open_ = settled(open_.select("bucket", "node").join(reach, "node").join(sets.select("node", "buckets"), "node"))
         turn += 1
     out = sketches.join(sets.join(labels, "node").select("digest_a", "digest_b", "component"), ["digest_a", "digest_b"], "left")
     component = F.coalesce("component", "id")
     return out.select(col("id").alias(key), "n_shingles", component.alias("component_id"), F.coalesce(F.col("id") == component, component.isNull()).alias("kept"))
 
 
+def _reach(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """What each member can be linked with at all: its size, its own shingles and the largest partner.
+
+    Shingles that no other undecided document has cannot be shared, so the rest bounds the
+    similarity: a copy with many edits of its own is ruled out without comparing it.
+    """
+    nodes = members.select(F.col("node").alias("id")).distinct()
+    sets = shingles.join(nodes, "id", "left_semi").select("id", F.size("shingles").alias("size"), "shingles")
+    single = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
+    own = single.groupBy("id").agg(F.count("*").alias("own"))
+    common = F.col("size") - F.col("own")
+    facts = sets.select("id", "size").join(own, "id", "left").na.fill(0, ["own"])
+    reach = F.floor(common * (100 + percent) / percent + 1e-6) - F.col("size")
+    return facts.select(F.col("id").alias("node"), "size", reach.alias("reach"), "own")
+
+
 def _undecided(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
     """Members of buckets that still hold several groups, and whether each is a centre this time.
 
-    A bucket has one centre at first, its smallest id. Those that stay undecided are compared
-    in full when small; a large one gets four times as many centres each time.
+    The first centre of a bucket is its smallest id, so that most buckets of a group share it;
+    the second is the document with the fewest shingles of its own, the likely origin of the
+    copies. Members outside that document's group are then centres themselves, which decides
+    every bucket.
     """
-    placed = members.join(labels, "node")
+    if "reach" not in members.columns:
+        members = members.selectExpr("bucket", "node", "0 size", "0 reach", "0 own", "array(bucket) buckets")
+    smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    placed = members.join(smallest, "bucket").where("reach >= smallest").drop("smallest").join(labels, "node")
     buckets = placed.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("node").alias("centre"), F.min("component").alias("least"), F.max("component").alias("most")
+        F.min(F.struct("own", "node", "component")).alias("centre"), F.min("component").alias("least"), F.max("component").alias("most")
     )
-    chance = F.pmod(F.xxhash64("node"), F.lit(1 << 20)) * F.col("size") < F.lit(4**turn << 20)
-    more = (chance | (F.col("size") <= SMALL_BUCKET)) if turn else F.lit(False)
-    return placed.join(buckets.where("least < most"), "bucket").select("bucket", "node", "component", ((F.col("node") == F.col("centre")) | more).alias("is_centre"))
+    outside = F.col("component") != F.col("centre.component") if turn > 1 else F.lit(False)
+    is_centre = (F.col("node") == F.col("centre.node")) | outside
+    return placed.join(buckets.where("least < most"), "bucket").select(*placed.columns, is_centre.alias("is_centre"))
 
 
 def _star_pairs(placed: DataFrame) -> DataFrame:
     """Each centre with the members of its bucket that are in another group, once for all buckets."""
-    centres = placed.where("is_centre").select("bucket", F.col("node").alias("a"), F.col("component").alias("group_a"))
-    others = placed.select("bucket", F.col("node").alias("b"), F.col("component").alias("group_b"), "is_centre")
+    centres = placed.where("is_centre").selectExpr("bucket", "node a", "component group_a", "size size_a", "reach reach_a", "buckets buckets_a")
+    others = placed.selectExpr("bucket", "node b", "component group_b", "size size_b", "reach reach_b", "buckets buckets_b", "is_centre")
+    possible = (F.col("size_a") <= F.col("reach_b")) & (F.col("size_b") <= F.col("reach_a"))
     once = (F.col("a") < F.col("b")) | ~F.col("is_centre")
-    return centres.join(others, "bucket").where((F.col("group_a") != F.col("group_b")) & once).select("a", "b", "group_a", "group_b").distinct()
+    first_shared = F.array_intersect("buckets_a", "buckets_b")[0] == F.col("bucket")
+    return centres.join(others, "bucket").where((F.col("group_a") != F.col("group_b")) & possible & once & first_shared).select("a", "b", "group_a", "group_b").distinct()
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
