@@ -3,8 +3,9 @@
 Every window of the given length belongs to the smallest hash among its short substrings, so
 equal windows belong to the same one wherever they stand. Neighbouring windows of one hash
 form a stretch. Stretches whose hash occurs once in the corpus are done with. The others meet
-by hash: identical ones are counted, and the different ones go into a suffix array, where
-a window is repeated if its suffix has the full length in common with a neighbour.
+by hash: identical ones are counted, and the different ones, less what is plainly unique,
+go into a suffix array, where a window is repeated if its suffix has the full length in
+common with a neighbour.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from jobsift.plans.tables import load
 REPEAT_BYTES = 400
 #: Length of the substrings that windows are assigned by. Shorter common phrases bring nothing together.
 SEED_BYTES = 128
-#: Symbols in one suffix array, unless the stretches of a single hash are longer together.
+#: Symbols in one suffix array, unless the different ranges of a single hash are longer together.
 ARRAY_SYMBOLS = 1 << 20
 
 _STRETCH = np.dtype([("seed", "u8"), ("digest", "u8"), ("size", "u4"), ("several", "u2"), ("inner", "u2")])
@@ -90,7 +91,7 @@ def _stretches(data: np.ndarray, text_at: np.ndarray, size: int, seed: int) -> t
     owner = np.repeat(np.arange(len(first)), end - begin)
     inside = chosen[np.repeat(begin - np.cumsum(end - begin) + (end - begin), end - begin) + np.arange(len(owner))]
     inner = np.bincount(owner[values[inside] == least[first[owner]]], minlength=len(first)) > 1
-    return least[first], first, last, inner, hashes
+    return W.mix(least[first]), first, last, inner, hashes  # minima are small numbers; mixed, they spread over all ranges
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -183,36 +184,88 @@ def _repeated_windows(table: pa.Table, size: int) -> pa.Table:
     which = np.cumsum(new) - 1
     distinct, places = head[at], start[at]
     found = [[(0, int(d["size"]) - size)] if n > 1 else [] for d, n in zip(distinct, copies, strict=True)]
-    batch: list[int] = []
-    symbols = 0
-    for a, b in [*runs(distinct["seed"]), (0, 0)]:
-        if batch and (a == b or symbols + int(distinct["size"][a:b].sum()) > ARRAY_SYMBOLS):
-            _search(data, places, distinct["size"], batch, size, found)
-            batch, symbols = [], 0
-        if (b - a > 1 or distinct["inner"][a:b].any()) and (copies[a:b] == 1).any():  # else the counts have settled it
-            batch += range(a, b)
-            symbols += int(distinct["size"][a:b].sum())
+    different = np.concatenate([np.zeros(0, np.int64), *(np.arange(a, b) for a, b in runs(distinct["seed"]) if (b - a > 1 or distinct["inner"][a]) and (copies[a:b] == 1).any())])
+    for stretch, first, last in _repeated_ranges(data, places[different], distinct["size"][different].astype(np.int64), distinct["seed"][different], size):
+        if copies[different[stretch]] == 1:
+            found[different[stretch]].append((first, last))
     answers: list[list[tuple[int, int, int]]] = [[] for _ in pieces]
     for stretch, chunk in zip(which.tolist(), owner.tolist(), strict=True):
         answers[chunk] += [(distinct["digest"][stretch], a, b) for a, b in found[stretch]]
     return _rows({"chunk": (pa.int32(), table.column("chunk").to_pylist()), "answer": (pa.binary(), [np.array(a, _REPEATED).tobytes() for a in answers])})
 
 
-def _search(data: np.ndarray, places: np.ndarray, sizes: np.ndarray, batch: list[int], size: int, found: list[list[tuple[int, int]]]) -> None:
-    """Puts different stretches into one suffix array and notes which of their windows occur twice."""
-    parts, begins, at = [], [], 0
-    for i in batch:
-        begins.append(at)
-        parts += [data[places[i] : places[i] + sizes[i]].astype(np.int64) + 2, np.ones(1, np.int64)]
-        at += int(sizes[i]) + 1
-    text = np.concatenate([*parts, np.zeros(1, np.int64)])
+def _gathered(data: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of the data in a row, and where each begins there."""
+    at = np.concatenate(([0], np.cumsum(sizes)))
+    return data[np.repeat(places - at[:-1], sizes) + np.arange(at[-1])], at
+
+
+def _repeated_ranges(data: np.ndarray, places: np.ndarray, sizes: np.ndarray, seeds: np.ndarray, size: int) -> list[tuple[int, int, int]]:
+    """(stretch, first window, last window) of each range of windows that stand in several places.
+
+    Stretches around a common passage are many and differ in what surrounds it. Windows whose
+    hash occurs once are cut off first, which leaves few different ranges for the suffix array.
+    """
+    batches = []
+    begins = np.concatenate(([0], np.cumsum(sizes)))
+    i = 0
+    while i < len(sizes):
+        j = max(i + 1, int(np.searchsorted(begins, begins[i] + ARRAY_SYMBOLS, "right")) - 1)
+        batches.append((i, j))
+        i = j
+
+    def windows(i: int, j: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, RangeHashes]:
+        text, at = _gathered(data, places[i:j], sizes[i:j])
+        starts = np.flatnonzero(np.repeat(at[1:], sizes[i:j]) - np.arange(len(text)) >= size)
+        hashes = RangeHashes(text)
+        return at, starts, hashes.of(starts, starts + size), hashes
+
+    every = np.sort(np.concatenate([np.zeros(0, np.uint64), *(windows(i, j)[2] for i, j in batches)]))
+    recurring = np.unique(every[1:][every[1:] == every[:-1]])
+    del every
+    parts = []
+    for i, j in batches:
+        at, starts, keys, hashes = windows(i, j)
+        flags = np.zeros(at[-1], bool)
+        flags[starts] = contained(keys, recurring)
+        edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+        first, end = edges[::2], edges[1::2]
+        own = np.searchsorted(at, first, "right") - 1
+        parts.append(np.stack([own + i, first - at[own], end - 1 - at[own], hashes.of(first, end - 1 + size).view(np.int64)]))
+    stretch, first, last, digest = np.concatenate([np.zeros((4, 0), np.int64), *parts], axis=1)
+    order = np.lexsort((last - first, digest, seeds[stretch]))
+    stretch, first, last, digest = stretch[order], first[order], last[order], digest[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (digest[1:] != digest[:-1]) | ((last - first)[1:] != (last - first)[:-1]) | (seeds[stretch[1:]] != seeds[stretch[:-1]])
+    at = np.flatnonzero(new)
+    which = np.cumsum(new) - 1
+    twice = np.diff(at, append=len(order)) > 1
+    begin, length = places[stretch[at]] + first[at], last[at] - first[at] + size
+    ranges: list[list[tuple[int, int]]] = [[(0, int(n) - size)] if t else [] for n, t in zip(length, twice, strict=True)]
+    batch: list[int] = []
+    for a, b in [*runs(seeds[stretch[at]]), (0, 0)]:
+        if batch and (a == b or length[batch].sum() + length[a:b].sum() > ARRAY_SYMBOLS):
+            _search(data, begin[batch], length[batch], batch, size, ranges)
+            batch = []
+        if not twice[a:b].all():
+            batch += range(a, b)
+    return [(s, f + a, f + b) for s, f, w in zip(stretch.tolist(), first.tolist(), which.tolist(), strict=True) for a, b in ranges[w]]
+
+
+def _search(data: np.ndarray, places: np.ndarray, sizes: np.ndarray, names: list[int], size: int, found: list[list[tuple[int, int]]]) -> None:
+    """Puts different ranges into one suffix array and notes which of their windows occur twice."""
+    ends = np.cumsum(sizes + 1)
+    text = np.ones(ends[-1] + 1, np.int32)  # 1 parts the ranges, 0 ends the text
+    text[-1] = 0
+    inside, at = _gathered(data, places, sizes)
+    text[np.arange(len(inside)) + np.repeat(np.arange(len(sizes)), sizes)] = inside.astype(np.int32) + 2
     above, length = common_prefixes(text, sort_suffixes(text))
     twice = length >= size
     twice[above[twice]] = True
-    for i, begin in zip(batch, begins, strict=True):
-        if not found[i]:
-            edges = np.flatnonzero(np.diff(twice[begin : begin + int(sizes[i]) - size + 1], prepend=False, append=False))
-            found[i] = [(int(a), int(b) - 1) for a, b in zip(edges[::2], edges[1::2], strict=True)]
+    for name, begin, end in zip(names, (at[:-1] + np.arange(len(sizes))).tolist(), ends.tolist(), strict=True):
+        if not found[name]:
+            edges = np.flatnonzero(np.diff(twice[begin : end - size], prepend=False, append=False))
+            found[name] = [(int(a), int(b) - 1) for a, b in zip(edges[::2], edges[1::2], strict=True)]
 
 
 def _without_repeats(table: pa.Table, answers: pa.Table, names: list[str], text: str, size: int, seed: int) -> pa.Table:
