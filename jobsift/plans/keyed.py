@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators.extract import extract_postings
-from jobsift.plans.publish import _exists, _newest_delta, _read_text, _replace, current_version, write_version
+from jobsift.plans.publish import _committed_deltas, _read_text, _replace, current_version, write_version
 from jobsift.schema import PUBLISHED_COLUMNS
 
 
@@ -61,9 +61,11 @@ class MergeOnReadTable:
     the cost of a merge is the size of the batch, not of the table, and a replayed batch
     only adds an identical delta, which changes nothing. ``read`` keeps, per key, the
     winning row of base and deltas with a map-side-combined aggregation. ``compact``
-    writes that result as a new base version (atomic pointer switch) and records the
-    newest delta it folded in, so later reads skip older deltas. Deltas are never
-    deleted by the table; retention is left to the operator of the storage.
+    writes that result as a new base version (atomic pointer switch) and records the names
+    of the deltas it folded in, so later reads skip exactly those. A delta counts once its
+    write has finished: one that is still being written, or finishes late, is folded next
+    time. Deltas are never deleted by the table; retention is left to the operator of the
+    storage.
     """
 
     DELTAS = "deltas"
@@ -85,32 +87,31 @@ class MergeOnReadTable:
         reduced.write.mode("errorifexists").parquet(f"{self.root}/{self.DELTAS}/{name}")
         return name
 
-    def _folded(self, spark: SparkSession) -> str | None:
-        return _read_text(spark, f"{self.root}/{self.FOLDED}")
+    def _open_deltas(self, spark: SparkSession) -> list[str]:
+        """Finished deltas that no compaction has folded in yet."""
+        folded = set((_read_text(spark, f"{self.root}/{self.FOLDED}") or "").split(","))
+        return [d for d in _committed_deltas(spark, f"{self.root}/{self.DELTAS}") if d not in folded]
 
     def read(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
         """Current rows: one per key, the winner among the base and the deltas not yet folded."""
-        parts = []
+        return self._resolved(spark, columns, self._open_deltas(spark))
+
+    def _resolved(self, spark: SparkSession, columns: Sequence[str], deltas: list[str]) -> DataFrame:
         base = current_version(spark, self.root)
-        if base is not None:
-            parts.append(spark.read.parquet(base).select(*columns))
-        if _exists(spark, f"{self.root}/{self.DELTAS}"):
-            deltas = spark.read.parquet(f"{self.root}/{self.DELTAS}")
-            folded = self._folded(spark)
-            if folded:
-                deltas = deltas.where(F.col("batch") > F.lit(folded))
-            parts.append(deltas.select(*columns))
+        folders = [f"{self.root}/{self.DELTAS}/{d}" for d in deltas]
+        parts = [spark.read.parquet(*paths).select(*columns) for paths in ([base] if base else [], folders) if paths]
         if not parts:
             raise FileNotFoundError(f"nothing written under {self.root}")
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return keep_per_key(rows, self.key, self._order_cols(), self.latest)
 
     def compact(self, spark: SparkSession, columns: Sequence[str]) -> str:
-        """Fold every delta written so far into a new base version."""
-        newest = _newest_delta(spark, f"{self.root}/{self.DELTAS}")
-        version = write_version(self.read(spark, columns), self.root)
-        if newest:
-            _replace(spark, f"{self.root}/{self.FOLDED}", newest)
+        """Fold every finished delta into a new base version."""
+        deltas = self._open_deltas(spark)
+        version = write_version(self._resolved(spark, columns, deltas), self.root)
+        # Names of folders that are gone need not be remembered.
+        known = set(_committed_deltas(spark, f"{self.root}/{self.DELTAS}")) - set(self._open_deltas(spark))
+        _replace(spark, f"{self.root}/{self.FOLDED}", ",".join(sorted(known | set(deltas))))
         return version
 
 

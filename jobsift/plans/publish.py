@@ -52,14 +52,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _newest_delta(spark: SparkSession, folder: str) -> str | None:
-    """Name of the newest ``batch=...`` delta folder (names sort by write time)."""
-    fs, hpath, _ = _fs(spark, folder)
+def _committed_deltas(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the ``batch=...`` delta folders whose write has finished."""
+    fs, hpath, jvm = _fs(spark, folder)
     if not fs.exists(hpath):
-        return None
-    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-    batches = sorted(n.split("=", 1)[1] for n in names if n.startswith("batch="))
-    return batches[-1] if batches else None
+        return []
+    folders = [st.getPath() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return sorted(f.getName() for f in folders if f.getName().startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
 
 
 def _replace(spark: SparkSession, path: str, text: str) -> None:

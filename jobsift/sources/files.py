@@ -1,8 +1,8 @@
 """Folder readers for intake files, batch or streaming, in the shape of the intake tables.
 
 Every reader goes through Spark's ``binaryFile`` source, which returns one row per file
-(empty files included, unlike the text source) with its path and modification time.
-Text is decoded from UTF-8 in the JVM. In streaming mode the file source keeps, in its
+(but none for an empty file) with its path and modification time.
+Text is decoded from UTF-8 in the JVM, bad bytes replaced. In streaming mode the file source keeps, in its
 checkpoint, the paths it has committed: a path is read once, so a rewritten file under
 the same name adds nothing, and a restart ingests only files not yet committed. Files
 are taken oldest first; ``max_files_per_trigger`` bounds each micro-batch.
@@ -10,7 +10,7 @@ are taken oldest first; ``max_files_per_trigger`` bounds each micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.schema import BINARY_FILE_SCHEMA
@@ -37,16 +37,21 @@ def read_binary_files(
     return df.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
+def _text(content: str) -> Column:
+    """File bytes as text; bytes that are not UTF-8 become replacement characters, so one bad file stops nothing."""
+    return F.make_valid_utf8(F.col(content).cast("string"))
+
+
 def read_text_documents(spark: SparkSession, folder: str, stream: bool = False, **options) -> DataFrame:
     """Whole text files, one row per file: ``path, modification_time, length, value``."""
     files = read_binary_files(spark, folder, stream=stream, **options)
-    return files.select("path", "modification_time", "length", F.decode("content", "UTF-8").alias("value"))
+    return files.select("path", "modification_time", "length", _text("content").alias("value"))
 
 
 def read_posting_files(spark: SparkSession, folder: str, stream: bool = False, **options) -> DataFrame:
     """Whole JSON or CSV posting files, one row per file: ``path, modification_time, body``."""
     files = read_binary_files(spark, folder, stream=stream, **options)
-    return files.select("path", "modification_time", F.decode("content", "UTF-8").alias("body"))
+    return files.select("path", "modification_time", _text("content").alias("body"))
 
 
 def read_listing_log(spark: SparkSession, folder: str, schema, stream: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -155,15 +155,16 @@ def split_csv_body(body: str) -> tuple[bool, list[dict[str, str]]]:
 
 def _csv_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     csv.field_size_limit(sys.maxsize)
+    blank = dict.fromkeys(_CELLS.fieldNames())
     for pdf in batches:
         out: list[dict] = []
         for path, body in zip(pdf["path"], pdf["body"]):
             has_header, records = split_csv_body(body or "")
             if not has_header:
-                out.append({"path": path, "record_no": None, "has_header": False})
+                out.append(blank | {"path": path, "has_header": False})
             for n, rec in enumerate(records, start=1):
-                out.append({"path": path, "record_no": n, "has_header": True, **rec})
-        yield pd.DataFrame(out, columns=_CELLS.fieldNames())
+                out.append(blank | {"path": path, "record_no": n, "has_header": True, **rec})
+        yield pd.DataFrame(out, columns=_CELLS.fieldNames(), dtype=object)  # a column without any cell stays text
 
 
 def csv_cells(df: DataFrame, body: str = "body") -> DataFrame:
