@@ -84,7 +84,7 @@ def salary(flat: Column) -> Column:
     )
 
 
-def _two_digit_year_date(mm_dd_yy: Column) -> Column:
+def two_digit_year_date(mm_dd_yy: Column) -> Column:
     """``MM-dd-yy`` with years 69-99 read as 19xx and 00-68 as 20xx; NULL when impossible."""
     yy = F.substring(mm_dd_yy, 7, 2).cast("int")
     century = F.when(yy >= 69, F.lit("19")).otherwise(F.lit("20"))
@@ -94,7 +94,7 @@ def _two_digit_year_date(mm_dd_yy: Column) -> Column:
 
 def start_date(flat: Column) -> Column:
     """Opening date from the labelled open date, else from the portal ``OPENING DATE`` block."""
-    classic = _two_digit_year_date(first_capture(flat, START_DATE))
+    classic = two_digit_year_date(first_capture(flat, START_DATE))
     portal = F.try_to_date(first_capture(flat, START_DATE_PORTAL), "MM/dd/yyyy")
     return F.coalesce(classic, portal)
 

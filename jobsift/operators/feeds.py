@@ -42,9 +42,7 @@ def json_candidates(json_files: DataFrame) -> DataFrame:
 def csv_candidates(csv_files: DataFrame) -> DataFrame:
     """Records of the latest listing of each CSV file, with their position in the file."""
     cur = latest_listing(csv_files.select("path", "modification_time", "body"))
-    times = cur.select("path", "modification_time")
-    recs = parse_csv_postings(cur, with_record_no=True)
-    return recs.join(times, "path").withColumn("source", F.lit("csv"))
+    return parse_csv_postings(cur, keep=("path", "modification_time"), with_record_no=True).withColumn("source", F.lit("csv"))
 
 
 def keyed(candidates: DataFrame) -> DataFrame:

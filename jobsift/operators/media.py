@@ -6,10 +6,11 @@ digests (never file contents) travel through the shuffles that follow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsift.functions.media import kind_from_bytes, kind_from_path, sha256_hex
+from jobsift.functions.media import file_name, kind_from_bytes, kind_from_path, sha256_hex
+from jobsift.functions.times import utc_date
 from jobsift.operators.listings import earliest_listing, latest_listing
 
 
@@ -66,3 +67,36 @@ def duplicate_media_content(files: DataFrame) -> DataFrame:
         .where(F.col("copies") >= 2)
         .select("sha256", "copies", "length", "paths")
     )
+
+
+def link_media_to_postings(files: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each current attachment with the posting of its class code that had opened most recently when it arrived.
+
+    The class code is the first number in the file name. ``postings`` are current ones (one
+    row per path). Both sides are first reduced to one row per class code and day, so the
+    ordered pass over a class code is bounded by the calendar however many files it has.
+    """
+    arrived = utc_date(F.col("modification_time"))
+    code = F.nullif(F.regexp_extract(file_name(F.col("path")), r"\d+", 0), F.lit(""))
+    media = latest_listing(files.select("path", "modification_time")).select(
+        "path", kind_from_path(F.col("path")).alias("kind"), code.alias("classcode"), arrived.alias("day")
+    )
+    newest = F.min(F.struct((-F.unix_micros("modification_time")).alias("newer"), F.col("path")))["path"]
+    opened = (
+        postings.where("classcode is not null and start_date is not null")
+        .groupBy("classcode", F.col("start_date").alias("day"))
+        .agg(newest.alias("posting_path"))
+        .withColumn("opened", F.struct("posting_path", F.col("day").alias("start_date")))
+    )
+    days = media.where("classcode is not null").select("classcode", "day").distinct().withColumn("wanted", F.lit(True))
+    calendar = days.join(opened, ["classcode", "day"], "full")
+    so_far = Window.partitionBy("classcode").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    linked = calendar.select("classcode", "day", "wanted", F.last("opened", ignorenulls=True).over(so_far).alias("posting")).where("wanted")
+    return media.join(linked, ["classcode", "day"], "left").select(
+        "path",
+        "kind",
+        "classcode",
+        "posting.posting_path",
+        "posting.start_date",
+        F.datediff("day", "posting.start_date").alias("days_after"),
+    )

@@ -1,16 +1,12 @@
-"""Filling in job type where the rule finds no JOB TYPE label, learned from bulletins where it does.
+"""Job type of every bulletin: from its label where it has one, else learned from those that have.
 
-A Spark ML pipeline (regex tokenizer, hashed term frequencies, IDF, logistic regression)
-is trained on current bulletins whose rule gives Full-time or Part-time, then applied to
-the ones it does not classify. The model is kept only if it beats the majority class on
-a held-out split; otherwise the majority class is predicted. Training and scoring are distributed Spark jobs; nothing
-is collected to the driver.
+The strict label is ``JOB TYPE FULL-TIME``; labels in other spellings (``Full-time``,
+``FULL TIME``) are read next. Only the rest is predicted, by a Spark ML pipeline (hashed
+term frequencies, IDF, logistic regression) fitted on all labelled bulletins.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StringIndexer
@@ -18,20 +14,30 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.functions.bulletin import JOB_TYPE
-from jobsift.functions.text import flatten
+from jobsift.functions.text import first_capture, flatten
+
+LOOSE_LABEL = r"(?i)\bJOB TYPE:? +(FULL|PART)[- ]?TIME\b"
 
-# The label itself is removed from the text so the model must learn from the rest of it.
-LABEL_TEXT = JOB_TYPE.replace("(FULL|PART)", "(?:FULL|PART)")
 
+def labelled_text(postings: DataFrame) -> DataFrame:
+    """``path``, ``job_type``, its ``source`` (rule, label or NULL) and ``text`` without any label."""
+    flat = flatten(F.col("value"))
+    loose = F.concat(F.initcap(first_capture(flat, LOOSE_LABEL)), F.lit("-time"))
+    return postings.select(
+        "path",
+        F.coalesce("job_type", loose).alias("job_type"),
+        F.when(F.col("job_type").isNotNull(), "rule").when(loose.isNotNull(), "label").alias("source"),
+        # The model must learn from the rest of the text.
+        F.coalesce(F.regexp_replace(flat, LOOSE_LABEL, " "), F.lit("")).alias("text"),
+    )
 
-def training_text(postings: DataFrame) -> DataFrame:
-    """``path``, ``job_type`` and ``text`` (flat text with the JOB TYPE label removed)."""
-    return postings.select("path", "job_type", F.regexp_replace(flatten(F.col("value")), LABEL_TEXT, " ").alias("text"))
 
+def fit_job_type_model(labelled: DataFrame, features: int = 1 << 18) -> PipelineModel:
+    """Fit the classifier on rows with a ``job_type`` and a ``text``.
 
-def fit_job_type_model(labelled: DataFrame, features: int = 1 << 18, seed: int = 7) -> PipelineModel:
-    """Fit the job-type classifier on rows with a known ``job_type`` and a ``text`` column."""
+    Regularisation is strong: where texts say nothing about the job type, predictions fall
+    back to the shares of the labelled bulletins, and their confidence says so.
+    """
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="job_type", outputCol="label", stringOrderType="alphabetAsc"),
@@ -41,68 +47,31 @@ def fit_job_type_model(labelled: DataFrame, features: int = 1 << 18, seed: int =
             LogisticRegression(maxIter=50, regParam=0.3, elasticNetParam=0.0),
         ]
     )
-    return pipeline.fit(labelled.where(F.col("job_type").isNotNull()))
-
-
-class JobTypeClassifier:
-    """A fitted classifier, or the majority job type when the classifier did not beat it."""
+    return pipeline.fit(labelled)
 
-    def __init__(self, model: PipelineModel | None, majority: str, majority_share: float):
-        self.model = model
-        self.majority = majority
-        self.majority_share = majority_share
 
-    def predict(self, unlabelled: DataFrame) -> DataFrame:
-        """``path``, ``job_type`` and ``confidence`` for rows with a ``text`` column."""
-        if self.model is None:
-            return unlabelled.select("path", F.lit(self.majority).alias("job_type"), F.lit(self.majority_share).alias("confidence"))
-        labels = self.model.stages[0].labels
-        scored = self.model.transform(unlabelled.withColumn("job_type", F.lit(labels[0])))
-        return scored.select(
-            "path",
-            F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1).alias("job_type"),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
-        )
-
-
-def choose_job_type_classifier(labelled: DataFrame, features: int = 1 << 18, seed: int = 7) -> JobTypeClassifier:
-    """Fit on 80% of the labelled rows; keep the model only if it clearly beats the majority class on the rest.
-
-    When it does, the model is refitted on all labelled rows. Counts come back to the
-    driver as a handful of numbers; the data stays distributed.
-    """
-    labelled = labelled.where(F.col("job_type").isNotNull())
-    counts = labelled.groupBy("job_type").count().orderBy(F.col("count").desc(), F.col("job_type")).collect()
-    if not counts:
-        raise ValueError("no labelled bulletins to learn job types from")
-    majority, total = counts[0]["job_type"], sum(r["count"] for r in counts)
-    if len(counts) == 1:
-        return JobTypeClassifier(None, majority, 1.0)
-    train, valid = labelled.randomSplit([0.8, 0.2], seed=seed)
-    model = fit_job_type_model(train, features, seed)
-    checked = JobTypeClassifier(model, majority, 0.0).predict(valid.select("path", "text")).join(
-        valid.select("path", F.col("job_type").alias("truth")), "path"
+def score_job_types(model: PipelineModel, texts: DataFrame) -> DataFrame:
+    """``path``, ``job_type`` and ``confidence`` (the model's probability of it) for rows with a ``text``."""
+    labels = model.stages[0].labels
+    scored = PipelineModel(model.stages[1:]).transform(texts.select("path", "text"))
+    return scored.select(
+        "path",
+        F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1).alias("job_type"),
+        F.array_max(vector_to_array("probability")).alias("confidence"),
     )
-    agg = checked.agg(F.count("*").alias("n"), F.count(F.when(F.col("job_type") == F.col("truth"), 1)).alias("ok"),
-                      F.count(F.when(F.col("truth") == majority, 1)).alias("base")).first()
-    n = agg["n"]
-    # Keep the model only for a gain beyond two standard errors of the baseline accuracy.
-    p = agg["base"] / n if n else 1.0
-    margin = 2.0 * math.sqrt(max(p * (1.0 - p), 1e-9) / n) if n else 1.0
-    if n and (agg["ok"] - agg["base"]) / n > margin:
-        return JobTypeClassifier(fit_job_type_model(labelled, features, seed), majority, counts[0]["count"] / total)
-    return JobTypeClassifier(None, majority, counts[0]["count"] / total)
 
 
 def predict_job_type(postings: DataFrame, features: int = 1 << 18) -> DataFrame:
-    """Every current bulletin with its job type: the rule's when it has one, else a learned one.
+    """Every current bulletin with its job type: path, job_type, source, confidence.
 
-    Columns: path, job_type, source ('rule' or 'model'), confidence (1.0 for rules).
+    ``source`` is 'rule' or 'label' for a label in the text (confidence 1), 'model' for a
+    prediction, and 'none' (job_type NULL) if no bulletin has a label to learn from.
     """
-    data = training_text(postings)
-    chooser = choose_job_type_classifier(data, features)
-    scored = chooser.predict(data.where(F.col("job_type").isNull()).select("path", "text")).withColumn("source", F.lit("model"))
-    ruled = data.where(F.col("job_type").isNotNull()).select(
-        "path", "job_type", F.lit("rule").alias("source"), F.lit(1.0).alias("confidence")
-    )
-    return ruled.unionByName(scored.select("path", "job_type", "source", "confidence"))
+    data = labelled_text(postings).checkpoint()  # texts are extracted once for fitting and scoring
+    known = data.where("job_type is not null")
+    rest = data.where("job_type is null")
+    told = known.select("path", "job_type", "source", F.lit(1.0).alias("confidence"))
+    if known.isEmpty():
+        return rest.select("path", "job_type", F.lit("none").alias("source"), F.lit(0.0).alias("confidence"))
+    scored = score_job_types(fit_job_type_model(known, features), rest)
+    return told.unionByName(scored.withColumn("source", F.lit("model")))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.operators import feeds, history, media, quality, reports, similarity
+from jobsift.operators import audit, feeds, history, media, quality, reports, search, similarity
 from jobsift.operators.extract import apply_extractors as _apply_extractors
 from jobsift.operators.extract import extract_field, extract_postings as _extract_postings
 from jobsift.operators.grouping import spread
@@ -21,12 +21,13 @@ from jobsift.operators.listings import current_postings, distinct_listings, edit
 from jobsift.operators.predict import predict_job_type as _predict_job_type
 from jobsift.plans.keyed import read_table, upsert_postings_by_path as _upsert
 from jobsift.plans.publish import publish_partitioned_by_year, read_partitioned_by_year
-from jobsift.plans.tables import load, new_work_dir
+from jobsift.plans.tables import load, new_work_dir, shared_dir
 from jobsift.sources import postings as feeds_parser
 
 OPEN_ON = dt.date(2020, 6, 15)
 NEAR_DUPLICATE_THRESHOLD = 0.8
 FAMILY_THRESHOLD = 0.8
+SEARCH_REQUESTS = ("electrical inspector", "night shift overtime", "animal care license")
 
 
 def bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,6 +102,23 @@ def text_hygiene_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.text_hygiene_report(bulletins(spark, tables_dir))
 
 
+def posting_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which published fields changed, from what to what, with each rewritten version of a bulletin."""
+    return audit.posting_change_log(bulletins(spark, tables_dir))
+
+
+def recover_fields_from_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class codes and opening dates filled from file names where texts lack them, and disagreements flagged."""
+    return audit.recover_fields_from_file_names(bulletins(spark, tables_dir))
+
+
+def search_bulletins(spark: SparkSession, tables_dir: str, requests: tuple[str, ...] = SEARCH_REQUESTS) -> DataFrame:
+    """Index the words of all current bulletins and return the twenty best bulletins for each request."""
+    folder = new_work_dir(spark, "term-index")
+    search.write_term_index(latest_listing(load(spark, tables_dir, "bulletin_files")), folder)
+    return search.search(spark, folder, requests)
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -244,7 +262,8 @@ def near_duplicate_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_job_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Job type of every current bulletin: the rule's, else a learned one."""
+    """Job type of every current bulletin: its label's, else a learned one."""
+    shared_dir(spark)
     return _predict_job_type(current(spark, tables_dir, keep_text=True))
 
 
@@ -266,6 +285,11 @@ def duplicate_media_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     return media.duplicate_media_content(load(spark, tables_dir, "media_files"))
 
 
+def link_media_to_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each attachment with the posting of its class code that had opened most recently when it arrived."""
+    return media.link_media_to_postings(load(spark, tables_dir, "media_files"), current(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- feeds
 
 
@@ -285,6 +309,13 @@ def quarantine_corrupt_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("path", "modification_time", "chars", "reason")
 
 
+def quarantine_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV files without a header and records that do not fit theirs, written to a quarantine folder with the reason."""
+    out = new_work_dir(spark, "csv-quarantine")
+    feeds_parser.csv_problems(load(spark, tables_dir, "csv_posting_files")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def json_key_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Off-schema keys in JSON postings, how often they occur and the field each probably meant."""
     return feeds_parser.json_key_drift(load(spark, tables_dir, "json_posting_files"))

@@ -47,11 +47,22 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def folder_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the files without bytes under ``folder``, as Spark's readers spell them; hidden files are left out."""
+    fs, hpath, _ = _fs(spark, folder)
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        if status.getLen() == 0 and status.getPath().getName()[0] not in "._":
+            found.append(status.getPath().toString())
+    return found
+
+
 def _committed_deltas(spark: SparkSession, folder: str) -> list[str]:
     """Names of the ``batch=...`` delta folders whose write has finished."""
     fs, hpath, jvm = _fs(spark, folder)
@@ -128,8 +139,8 @@ def compact_folder(spark: SparkSession, source: str, root: str, target_file_byte
 def publish_partitioned_by_year(postings: DataFrame, out: str) -> None:
     """Write current postings partitioned by ``open_year`` (year of start date; NULL its own folder)."""
     rows = postings.select("path", F.year("start_date").alias("open_year"), *PUBLISHED_COLUMNS)
-    # One shuffle groups each year's rows so each year folder gets few files.
-    rows.repartition("open_year").write.mode("errorifexists").partitionBy("open_year").parquet(out)
+    # Rows are gathered by year, so each folder gets few files; a large year is split over several tasks.
+    rows.hint("rebalance", "open_year").write.mode("errorifexists").partitionBy("open_year").parquet(out)
 
 
 def read_partitioned_by_year(spark: SparkSession, out: str) -> DataFrame:

@@ -8,7 +8,7 @@ JSON is parsed in the JVM with ``try_parse_json`` into a VARIANT: keys are match
 exactly, each value is type-checked against its field, and a broken body becomes one
 all-NULL record instead of an error. CSV needs per-file header mapping, which Spark's
 CSV reader cannot do (it takes one header for all files), so each body is split into
-cells by Python's ``csv`` module inside Arrow batches (``mapInPandas``), and typing is
+cells by Python's ``csv`` module inside Arrow batches (``mapInArrow``), and typing is
 done afterwards with Spark expressions.
 """
 
@@ -19,8 +19,8 @@ import io
 import sys
 from typing import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,10 +63,28 @@ def _json_field(obj: Column, name: str, dtype: T.DataType) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let VARIANT parsing take objects that repeat a key (the last one counts), as JSON allows; sets the session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def one_json_value(text: Column) -> Column:
+    """The VARIANT of a text that is exactly one JSON value, else NULL.
+
+    Spark's parser stops after the first value and ignores what follows. The text is
+    therefore parsed as the first of two array elements, the second being its own hash:
+    only if nothing else stands in the text does the hash come second.
+    """
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def json_documents(df: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``doc`` (the parsed VARIANT, NULL when invalid) and drops empty or blank bodies."""
+    accept_repeated_keys(df.sparkSession)
     text = strip_bom(F.col(body))
-    return df.where(~is_blank(text)).withColumn("doc", F.try_parse_json(text))
+    return df.where(~is_blank(text)).withColumn("doc", one_json_value(text))
 
 
 def json_objects(df: DataFrame, body: str = "body") -> DataFrame:
@@ -114,8 +132,9 @@ def json_key_drift(df: DataFrame, body: str = "body") -> DataFrame:
 
 def json_problems(df: DataFrame, body: str = "body") -> DataFrame:
     """Listings whose body is empty/blank (``empty``) or not one complete JSON value (``invalid_json``)."""
+    accept_repeated_keys(df.sparkSession)
     text = strip_bom(F.col(body))
-    reason = F.when(is_blank(text), "empty").when(F.try_parse_json(text).isNull(), "invalid_json")
+    reason = F.when(is_blank(text), "empty").when(one_json_value(text).isNull(), "invalid_json")
     return df.select("*", reason.alias("reason"), F.char_length(body).cast("long").alias("chars")).where(
         F.col("reason").isNotNull()
     )
@@ -123,53 +142,58 @@ def json_problems(df: DataFrame, body: str = "body") -> DataFrame:
 
 # ---------------------------------------------------------------- CSV
 
-_CELLS = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("record_no", T.IntegerType()),
-        T.StructField("has_header", T.BooleanType()),
-    ]
-    + [T.StructField(f, T.StringType()) for f in POSTING_FIELDS]
-)
+def csv_records(body: str) -> Iterator[list[str]]:
+    """Records of a CSV text as lists of cells; lines that are empty or only white space are none.
+
+    A quoted cell may span lines, and one that never closes runs to the end of the text.
+    """
+    taken: list[str] = []
 
+    def lines() -> Iterator[str]:
+        for line in io.StringIO(body.removeprefix(BOM), newline=""):
+            taken.append(line)
+            yield line
 
-def split_csv_body(body: str) -> tuple[bool, list[dict[str, str]]]:
-    """Header flag and records of one CSV body, each record mapping field name -> cell text.
+    for cells in csv.reader(lines()):
+        if any(line.strip(" \t\r\n\f\v") for line in taken):
+            yield cells
+        taken.clear()
 
-    The first non-blank line is the header; cells map to fields by exact header name.
-    Missing trailing cells are absent, extra cells are dropped, blank lines give nothing.
+
+def csv_cells(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("path",)) -> DataFrame:
+    """Raw cells per CSV record, one column per posting field, after the ``keep`` columns.
+
+    The first record is the header; cells map to fields by exact header name (the first of
+    equal names). ``cells`` and ``expected`` count the cells of the record and the header. A
+    file whose header names no field, or without any record, gives one row with
+    ``has_header = false``.
     """
-    text = body[1:] if body.startswith(BOM) else body
-    lines = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
-    if not lines:
-        return False, []
-    header = lines[0]
-    slots = [(i, name) for i, name in enumerate(header) if name in POSTING_FIELDS]
-    if not slots:
-        return False, []
-    seen: set[str] = set()
-    slots = [(i, n) for i, n in slots if not (n in seen or seen.add(n))]
-    records = [{name: row[i] for i, name in slots if i < len(row)} for row in lines[1:]]
-    return True, records
-
-
-def _csv_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    csv.field_size_limit(sys.maxsize)
-    blank = dict.fromkeys(_CELLS.fieldNames())
-    for pdf in batches:
-        out: list[dict] = []
-        for path, body in zip(pdf["path"], pdf["body"]):
-            has_header, records = split_csv_body(body or "")
-            if not has_header:
-                out.append(blank | {"path": path, "has_header": False})
-            for n, rec in enumerate(records, start=1):
-                out.append(blank | {"path": path, "record_no": n, "has_header": True, **rec})
-        yield pd.DataFrame(out, columns=_CELLS.fieldNames(), dtype=object)  # a column without any cell stays text
-
-
-def csv_cells(df: DataFrame, body: str = "body") -> DataFrame:
-    """Raw cells per CSV record (strings), plus one ``has_header = false`` row per headerless file."""
-    return df.select("path", F.col(body).alias("body")).mapInPandas(_csv_cells, _CELLS)
+    numbers = [T.StructField(name, T.IntegerType()) for name in ("record_no", "cells", "expected")]
+    added = [*numbers, T.StructField("has_header", T.BooleanType()), *[T.StructField(f, T.StringType()) for f in POSTING_FIELDS]]
+    types = [pa.int32()] * len(numbers) + [pa.bool_()] + [pa.string()] * len(POSTING_FIELDS)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            files, rows = [], []
+            for file, text in enumerate(batch.column(len(keep)).to_pylist()):
+                records = csv_records(text or "")
+                header = next(records, [])
+                places = [header.index(f) if f in header else None for f in POSTING_FIELDS]
+                if all(place is None for place in places):
+                    found = [(None, None, None, False, *[None] * len(places))]
+                else:
+                    found = [
+                        (n, len(cells), len(header), True, *[cells[i] if i is not None and i < len(cells) else None for i in places])
+                        for n, cells in enumerate(records, start=1)
+                    ]
+                files += [file] * len(found)
+                rows += found
+            kept = [batch.column(i).take(pa.array(files, pa.int32())) for i in range(len(keep))]
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows) if rows else [()] * len(types), types)]
+            yield pa.RecordBatch.from_arrays(kept + columns, [*keep, *[f.name for f in added]])
+
+    return df.select(*keep, F.col(body).alias("body")).mapInArrow(split, T.StructType([*df.select(*keep).schema.fields, *added]))
 
 
 def _typed_cell(name: str, dtype: T.DataType) -> Column:
@@ -181,22 +205,36 @@ def _typed_cell(name: str, dtype: T.DataType) -> Column:
     return cell.alias(name)
 
 
-def parse_csv_postings(df: DataFrame, body: str = "body", with_record_no: bool = False) -> DataFrame:
+def parse_csv_postings(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("path",), with_record_no: bool = False) -> DataFrame:
     """Posting records from CSV bodies with a header; headerless files give no rows.
 
     Doubles need a plain decimal number (no commas), dates a cell beginning with a valid
     ``yyyy-MM-dd``; an empty cell is NULL; other strings are the cell text unchanged.
     """
-    cells = csv_cells(df, body).where(F.col("has_header"))
+    cells = csv_cells(df, body, keep).where(F.col("has_header"))
     extra = ["record_no"] if with_record_no else []
-    return cells.select("path", *extra, *[_typed_cell(f.name, f.dataType) for f in POSTING_SCHEMA.fields])
+    return cells.select(*keep, *extra, *[_typed_cell(f.name, f.dataType) for f in POSTING_SCHEMA.fields])
 
 
 def csv_quarantine(df: DataFrame, body: str = "body") -> DataFrame:
-    """Paths of CSV files whose first line names none of the posting fields."""
+    """Paths of CSV files whose header names none of the posting fields."""
     return csv_cells(df, body).where(~F.col("has_header")).select("path", F.lit("no_header").alias("reason"))
 
 
+def csv_problems(df: DataFrame, body: str = "body") -> DataFrame:
+    """CSV files without a header and records whose cells do not fit it, with the reason.
+
+    ``no_header`` (one row for the file), ``too_few_cells`` or ``too_many_cells`` (one per record).
+    """
+    reason = (
+        F.when(~F.col("has_header"), "no_header")
+        .when(F.col("cells") < F.col("expected"), "too_few_cells")
+        .when(F.col("cells") > F.col("expected"), "too_many_cells")
+    )
+    judged = csv_cells(df, body, keep=("path", "modification_time")).withColumn("reason", reason)
+    return judged.where("reason is not null").select("path", "modification_time", "record_no", "reason", "cells", "expected")
+
+
 def csv_header_check(df: DataFrame, body: str = "body") -> DataFrame:
     """Header of each CSV body against the schema: has_header, missing, extra, reordered."""
     first = F.regexp_extract(strip_bom(F.col(body)), r"^([^\r\n]*)", 1)

@@ -17,35 +17,20 @@ from pyspark.sql.streaming import StreamingQuery
 from jobsift.functions import bulletin as rules
 from jobsift.functions.media import kind_from_path, sha256_text
 from jobsift.functions.text import flatten
+from jobsift.functions.times import utc_date, utc_hour, utc_midnight
 from jobsift.plans.keyed import merge_into, upsert_postings_by_path
 from jobsift.plans.publish import write_version
 from jobsift.streaming.state import first_per_key
 
-MICROS_PER_HOUR = 3_600_000_000
 # 1970-01-01 was a Thursday; weekly windows shifted by four days start on Mondays.
 MONDAY_OFFSET = "4 days"
 
 
-def utc_hour(ts):
-    """Timestamp truncated to the hour in UTC, whatever the session time zone."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
-
-
-def utc_date(ts):
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / (24 * MICROS_PER_HOUR)).cast("int"))
-
-
-def utc_midnight(d):
-    """00:00 UTC of a date, as a timestamp."""
-    return F.timestamp_seconds(F.unix_date(d).cast("long") * 86400)
-
-
 def _complete_to_table(agg: DataFrame, root: str, checkpoint: str, available_now: bool, trigger: str) -> StreamingQuery:
     writer = (
         agg.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _epoch: write_version(batch, root, files=1))
+        .foreachBatch(lambda batch, _epoch: write_version(batch, root))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from jobsift.operators.predict import predict_job_type
 from jobsift.plans import jobs
 from jobsift.plans.keyed import compact_table, read_table, upsert_postings_by_path
 from jobsift.plans.publish import compact_folder, read_versioned
@@ -74,24 +76,32 @@ def test_approx_top_titles_bounds(spark, where, current):
         assert abs(est - counts[t]) <= 0.001 * total
 
 
-def test_predicted_job_type_at_least_majority_on_held_out_rows(spark, where):
-    from jobsift.operators.predict import choose_job_type_classifier, training_text
-
-    data = training_text(jobs.current(spark, where, keep_text=True)).where("job_type IS NOT NULL")
-    train, test = data.randomSplit([0.7, 0.3], seed=11)
-    chosen = choose_job_type_classifier(train, features=1 << 14)
-    scored = chosen.predict(test.select("path", "text")).join(test.select("path", F.col("job_type").alias("truth")), "path")
-    n = scored.count()
-    correct = scored.where("job_type = truth").count()
-    majority = test.where(F.col("job_type") == chosen.majority).count()
-    assert n == test.count() > 0
-    assert correct >= majority
-
-
-def test_predict_job_type_fills_every_path(spark, where):
-    out = jobs.predict_job_type(spark, where)
-    assert out.count() == load(spark, where, "bulletin_files").select("path").distinct().count()
-    assert out.where("job_type IS NULL").count() == 0
+def test_job_types_in_other_spellings_are_read_and_not_guessed(spark, where):
+    texts = {r.path: r.value for r in jobs.latest_bulletin_version(spark, where).collect()}
+    got = {r.path: r for r in jobs.predict_job_type(spark, where).collect()}
+    assert got.keys() == texts.keys()
+    spelt = {p: re.search(r"JOB TYPE\s+(full|part)[- ]time", t, re.I) for p, t in texts.items()}
+    assert {m[1].lower() for m in spelt.values() if m} == {"full", "part"}
+    for path, match in spelt.items():
+        assert got[path].job_type == f"{match[1].title()}-time" if match else got[path].source == "model"
+
+
+def test_job_type_is_learned_from_the_rest_of_the_text(spark):
+    # Made-up bulletins whose hours give the job type away; every fifth has no label.
+    rows = []
+    for i in range(100):
+        kind, hours = (("FULL", "forty hours weekly"), ("PART", "sixteen hours some evenings"))[i % 2]
+        rows.append((f"p{i}", None if i % 5 == 0 else f"{kind.title()}-time", f"Clerk {i}. Works {hours}." + ("" if i % 5 == 0 else f" JOB TYPE {kind}-TIME")))
+    out = {r.path: r for r in predict_job_type(spark.createDataFrame(rows, "path string, job_type string, value string"), features=1 << 12).collect()}
+    assert len(out) == 100
+    for i in range(100):
+        assert out[f"p{i}"].job_type == ("Part-time" if i % 2 else "Full-time")
+        assert out[f"p{i}"].source == ("rule" if i % 5 else "model")
+
+
+def test_job_type_without_any_label(spark):
+    row = spark.createDataFrame([("a", None, None)], "path string, job_type string, value string")
+    assert [tuple(r) for r in predict_job_type(row).collect()] == [("a", None, "none", 0.0)]
 
 
 def test_upsert_is_order_and_replay_independent(spark, where):
