@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.llm import words as W
@@ -141,10 +141,26 @@ def fit_language(docs: DataFrame, *, key: str = "doc_id", text: str = "text", la
     start = 1 + F.pmod(F.xxhash64(col(key), F.lit("place")), F.greatest(F.length(col(text)) - PIECE, F.lit(1)))
     known = docs.where(col(lang).isNotNull() & col(text).rlike(r"\p{L}"))
     rows = known.select(F.xxhash64(col(key)).alias("order"), col(lang).alias("lang"), F.substring(col(text), start.cast("int"), F.lit(PIECE)).alias("piece"))
-    sample = rows.orderBy("order", "piece", "lang").limit(training_pieces).collect()
+    sample = _smallest(rows, docs.where(col(lang).isNotNull()).count(), training_pieces)
     return train([r.piece.encode() for r in sample], [r.lang for r in sample])
 
 
+def _smallest(rows: DataFrame, about: int, size: int) -> list[Row]:
+    """The first `size` of `about` rows by their hash `order`.
+
+    Each partition sends its own first rows to the driver. Only hashes below a bound that about
+    four times the wanted rows meet are looked at, so that this does not grow with the partitions;
+    the bound is raised if too few rows are left.
+    """
+    share = 4 * size / max(about, 1)
+    while True:
+        low = rows.where(F.col("order") < int((share - 0.5) * 2**64)) if share < 1 else rows
+        found = low.orderBy("order", "piece", "lang").limit(size).collect()
+        if len(found) == size or share >= 1:
+            return found
+        share *= 4
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, *, text: str = "text", lang_pred: str = "lang_pred", score: str = "score") -> DataFrame:
     """Adds to each row the most likely language and its mean probability over all bytes of the text.
 

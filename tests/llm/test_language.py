@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from jobsift.llm import language
-from jobsift.llm.language import fit_language, held_out, identify_language, keep_known_languages
+from jobsift.llm.language import _smallest, fit_language, held_out, identify_language, keep_known_languages
 
 
 def test_gradients_match_finite_differences():
@@ -39,3 +39,12 @@ def test_held_out_documents_and_odd_rows(spark, data_dir):
     kept = keep_known_languages(odd, model)
     assert kept.columns == odd.columns and [r.doc_id for r in kept.collect()] == [4]
     assert identify_language(odd, fit_language(docs.limit(0))).where("lang_pred = 'und'").count() == 4
+
+
+def test_sample_is_the_smallest_hashes_at_every_size(spark):
+    rows = spark.range(3000).selectExpr("xxhash64(id) order", "'en' lang", "string(id) piece")
+    want = rows.orderBy("order").limit(20).collect()
+    assert _smallest(rows, 3000, 20) == want
+    assert _smallest(rows, 10**9, 20) == want  # far fewer rows than expected
+    assert len(_smallest(rows, 3000, 5000)) == 3000
+    assert _smallest(rows.limit(0), 0, 20) == []
