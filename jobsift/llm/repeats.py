@@ -1,11 +1,12 @@
 """Removes long byte strings that occur more than once anywhere in a corpus.
 
-Every window of the given length belongs to the smallest hash among its short substrings, so
+Every window of the given length belongs to the smallest hash among its long substrings, so
 equal windows belong to the same one wherever they stand. Neighbouring windows of one hash
-form a stretch. Stretches whose hash occurs once in the corpus are done with. The others meet
-by hash: identical ones are counted, and the different ones, less what is plainly unique,
-go into a suffix array, where a window is repeated if its suffix has the full length in
-common with a neighbour.
+form a stretch. Stretches whose hash occurs once in the corpus are done with, and so are those
+that only have identical copies. The others meet by hash in a suffix array, where a window is
+repeated if its suffix has the full length in common with a neighbour. Where a common passage
+stands in so many surroundings that its stretches would not fit into one array, the 64-bit
+hashes of their windows are counted instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -24,13 +25,13 @@ from jobsift.llm.suffix_array import RangeHashes, common_prefixes, sort_suffixes
 from jobsift.plans.tables import load
 
 REPEAT_BYTES = 400
-#: Length of the substrings that windows are assigned by. Shorter common phrases bring nothing together.
-SEED_BYTES = 128
-#: Symbols in one suffix array, unless the different ranges of a single hash are longer together.
+#: Length of the substrings that windows are assigned by, as a share of the window. Shorter common passages bring nothing together.
+SEED_SHARE = 0.5
+#: Bytes in one suffix array. Stretches of one hash that are longer together are compared by the hashes of their windows.
 ARRAY_SYMBOLS = 1 << 20
 
-_STRETCH = np.dtype([("seed", "u8"), ("digest", "u8"), ("size", "u4"), ("several", "u2"), ("inner", "u2")])
-_REPEATED = np.dtype([("digest", "u8"), ("first", "u4"), ("last", "u4")])
+_SEED = np.dtype([("seed", "u8"), ("digest", "u8"), ("several", "u1"), ("inner", "u1")])
+_STRETCH = np.dtype([("seed", "u8"), ("digest", "u8"), ("size", "u4"), ("several", "u4")])
 
 
 def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", repeat_bytes: int = REPEAT_BYTES) -> DataFrame:
@@ -46,19 +47,22 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     chunks = chunk_count(docs)
     chunk = free_name(docs, "chunk")
     names = without(docs, "n_bytes", "n_removed", "n_spans", "rest")
-    seed = max(1, min(SEED_BYTES, repeat_bytes // 2))
+    seed = max(1, int(repeat_bytes * SEED_SHARE))
     # Rows that share an id may be many: the text decides their chunk as well.
     texts = docs.select(F.pmod(F.xxhash64(col(key), F.xxhash64(col(text))), F.lit(chunks)).cast("int").alias(chunk), *(col(c) for c in names))
 
-    seeds = texts.groupBy(chunk).applyInArrow(lambda t: _seeds(t, chunk, text, repeat_bytes, seed, chunks), "part int, chunk int, seeds binary")
-    shared = seeds.groupBy("part").applyInArrow(_shared_seeds, "chunk int, answer binary")
+    most = ARRAY_SYMBOLS
+    seeds = texts.groupBy(chunk).applyInArrow(lambda t: _seeds(t, chunk, text, repeat_bytes, seed, chunks), "part int, chunk int, stretches binary")
+    shared = seeds.groupBy("part").applyInArrow(lambda t: _shared_seeds(t, repeat_bytes, most), "chunk int, searched binary, counted binary, copied binary")
     stretches = texts.groupBy(chunk).cogroup(shared.groupBy("chunk")).applyInArrow(
-        lambda t, a: _shared_stretches(t, a, chunk, text, repeat_bytes, seed, chunks), "part int, chunk int, stretches binary, bytes binary"
+        lambda t, a: _compared(t, a, chunk, text, repeat_bytes, seed, chunks), "part int, chunk int, stretches binary, bytes binary, hashes binary"
     )
     repeated = stretches.groupBy("part").applyInArrow(lambda t: _repeated_windows(t, repeat_bytes), "chunk int, answer binary")
+    nothing = F.unhex(F.lit(""))
+    gone = repeated.withColumn("copied", nothing).unionByName(shared.select("chunk", "copied", nothing.alias("answer")))
     added = [field("n_bytes", "bigint"), field("n_removed", "bigint"), field("n_spans", "bigint"), field("rest", "binary")]
     schema = T.StructType([*(docs.schema[c] for c in names), *added])
-    return texts.groupBy(chunk).cogroup(repeated.groupBy("chunk")).applyInArrow(lambda t, a: _without_repeats(t, a, names, text, repeat_bytes, seed), schema)
+    return texts.groupBy(chunk).cogroup(gone.groupBy("chunk")).applyInArrow(lambda t, a: _without_repeats(t, a, names, text, repeat_bytes, seed), schema)
 
 
 def _stretches(data: np.ndarray, text_at: np.ndarray, size: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, RangeHashes]:
@@ -119,57 +123,130 @@ def _buffers(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
     return [np.frombuffer(x.as_buffer(), kind) for part in column.chunks for x in part]
 
 
+def _answered(answers: pa.Table, name: str) -> np.ndarray:
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *_buffers(answers.column(name), np.uint64)]))
+
+
+def _places(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """Where the values are that are among the ascending ones; most are ruled out by their first 20 bits."""
+    begins = np.zeros(1 << 20, bool)
+    begins[ascending >> np.uint64(44)] = True
+    near = np.flatnonzero(begins[values >> np.uint64(44)])
+    return near[contained(values[near], ascending)]
+
+
+def _digests(first: np.ndarray, last: np.ndarray, size: int, hashes: RangeHashes) -> np.ndarray:
+    return W.mix(hashes.of(first, last + size) + (last - first).astype(np.uint64))
+
+
 def _seeds(table: pa.Table, chunk: str, text: str, size: int, seed: int, ranges: int) -> pa.Table:
-    """A chunk's distinct seeds; one with several stretches, or several times in one, is sent twice."""
-    parts = [_stretches(*s, size, seed) for s in _slices(table.column(text))]
-    found = np.sort(np.concatenate([np.zeros(0, np.uint64), *(x for seeds, _, _, inner, _ in parts for x in (seeds, seeds[inner]))]))
-    at = group_starts(found)
-    sent = np.repeat(found[at], np.minimum(np.diff(at, append=len(found)), 2))
-    parts = split_by_range(sent, ranges)
+    """Seed and digest of a chunk's distinct stretches."""
+    heads = [np.zeros(0, _SEED)]
+    for part in _slices(table.column(text)):
+        seeds, first, last, inner, hashes = _stretches(*part, size, seed)
+        head = np.zeros(len(seeds), _SEED)
+        head["seed"], head["digest"], head["inner"] = seeds, _digests(first, last, size, hashes), inner
+        heads.append(head)
+    head = np.concatenate(heads)
+    head = head[np.lexsort((head["digest"], head["seed"]))]
+    at = np.flatnonzero(_changes(head["seed"], head["digest"]))
+    several = np.diff(at, append=len(head)) > 1
+    head = head[at]
+    head["several"] = several
+    parts = split_by_range(head["seed"], ranges)
     own = table.column(chunk)[0].as_py()
-    return _rows({"part": (pa.int32(), [p for p, _, _ in parts]), "chunk": (pa.int32(), [own] * len(parts)), "seeds": (pa.binary(), [sent[a:b].tobytes() for _, a, b in parts])})
-
+    return _rows({"part": (pa.int32(), [p for p, _, _ in parts]), "chunk": (pa.int32(), [own] * len(parts)), "stretches": (pa.binary(), [head[a:b].tobytes() for _, a, b in parts])})
 
-def _shared_seeds(table: pa.Table) -> pa.Table:
-    pieces = _buffers(table.column("seeds"), np.uint64)
-    every = np.sort(np.concatenate(pieces))
-    at = group_starts(every)
-    shared = every[at][np.diff(at, append=len(every)) > 1]
-    return _rows({"chunk": (pa.int32(), table.column("chunk").to_pylist()), "answer": (pa.binary(), [np.unique(p[contained(p, shared)]).tobytes() for p in pieces])})
 
+def _shared_seeds(table: pa.Table, size: int, most: int) -> pa.Table:
+    """For each chunk, seeds whose stretches have to be compared, and digests of stretches that only have identical copies.
 
-def _shared_stretches(table: pa.Table, answers: pa.Table, chunk: str, text: str, size: int, seed: int, ranges: int) -> pa.Table:
-    """A chunk's distinct stretches with a seed that occurs elsewhere, and their bytes."""
-    kinds = {"part": (pa.int32(), []), "chunk": (pa.int32(), []), "stretches": (pa.binary(), []), "bytes": (pa.binary(), [])}
+    Seeds with few different stretches are searched by a suffix array, those with many by counting.
+    """
+    pieces = _buffers(table.column("stretches"), _SEED)
+    head = np.concatenate(pieces)
+    owner = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+    order = np.lexsort((head["digest"], head["seed"]))
+    head, owner = head[order], owner[order]
+    at = np.flatnonzero(_changes(head["seed"], head["digest"]))
+    sizes = np.diff(at, append=len(head))
+    copied = sizes + np.add.reduceat(head["several"].astype(np.int64), at) > 1
+    seeds = group_starts(head["seed"][at])
+    different = np.diff(seeds, append=len(at))
+    compared = ~np.logical_and.reduceat(copied, seeds) & ((different > 1) | np.logical_or.reduceat(head["inner"][at] > 0, seeds))
+    compared = np.repeat(compared, different)
+    many = np.repeat(different * 2 * size > most, different)
+    searched, counted, done = (np.repeat(x, sizes) for x in (compared & ~many, compared & many, copied & ~compared))
+
+    def by_chunk(values: np.ndarray, which: np.ndarray) -> list[bytes]:
+        values, owners = values[which], owner[which]
+        order = np.argsort(owners, kind="stable")
+        return [np.unique(v).tobytes() for v in np.split(values[order], np.searchsorted(owners[order], np.arange(1, len(pieces))))]
+
+    answers = {"searched": by_chunk(head["seed"], searched), "counted": by_chunk(head["seed"], counted), "copied": by_chunk(head["digest"], done)}
+    return _rows({"chunk": (pa.int32(), table.column("chunk").to_pylist())} | {name: (pa.binary(), values) for name, values in answers.items()})
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Which of the sorted rows differ from the one before."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
+
+
+def _compared(table: pa.Table, answers: pa.Table, chunk: str, text: str, size: int, seed: int, ranges: int) -> pa.Table:
+    """A chunk's distinct stretches to be searched, with their bytes, and hashes of the windows to be counted."""
+    kinds = {"part": (pa.int32(), []), "chunk": (pa.int32(), []), "stretches": (pa.binary(), []), "bytes": (pa.binary(), []), "hashes": (pa.binary(), [])}
     if not len(table) or not len(answers):
         return _rows(kinds)
-    shared = np.sort(np.concatenate(_buffers(answers.column("answer"), np.uint64)))
+    searched, counted = _answered(answers, "searched"), _answered(answers, "counted")
     own = table.column(chunk)[0].as_py()
-    heads, texts = [], []
+
+    def send(*row: object) -> None:
+        for (_, values), value in zip(kinds.values(), row, strict=True):
+            values.append(value)
+
+    heads, texts, keys = [np.zeros(0, _STRETCH)], [], [np.zeros(0, np.uint64)]
     for data, text_at in _slices(table.column(text)):
-        seeds, first, last, inner, hashes = _stretches(data, text_at, size, seed)
-        hit = contained(seeds, shared)
-        first, end = first[hit], last[hit] + size
-        head = np.zeros(len(first), _STRETCH)
-        head["seed"], head["digest"], head["size"], head["inner"] = seeds[hit], hashes.of(first, end), end - first, inner[hit]
+        seeds, first, last, _, hashes = _stretches(data, text_at, size, seed)
+        hit = contained(seeds, counted)
+        at = np.flatnonzero(_between(first[hit], last[hit], len(data)))
+        keys.append(W.mix(hashes.of(at, at + size)))
+        hit = contained(seeds, searched)
+        begin, end = first[hit], last[hit] + size
+        head = np.zeros(len(begin), _STRETCH)
+        head["seed"], head["digest"], head["size"] = seeds[hit], hashes.of(begin, end), end - begin
         heads.append(head)
-        texts += [data[a:b].tobytes() for a, b in zip(first, end, strict=True)]
+        texts += [data[a:b].tobytes() for a, b in zip(begin, end, strict=True)]
     head = np.concatenate(heads)
     order = np.lexsort((head["size"], head["digest"], head["seed"]))
     head = head[order]
-    new = np.ones(len(head), bool)
-    new[1:] = head[1:] != head[:-1]
-    at = np.flatnonzero(new)
+    at = np.flatnonzero(_changes(head["seed"], head["digest"], head["size"]))
     head["several"][at] = np.diff(at, append=len(head)) > 1
     head, order = head[at], order[at]
     for part, a, b in split_by_range(head["seed"], ranges):
-        for (_, values), value in zip(kinds.values(), (part, own, head[a:b].tobytes(), b"".join(texts[i] for i in order[a:b])), strict=True):
-            values.append(value)
+        send(part, own, head[a:b].tobytes(), b"".join(texts[i] for i in order[a:b]), b"")
+    # A window that the chunk has several times is sent twice.
+    key = np.sort(np.concatenate(keys))
+    at = group_starts(key)
+    key = np.repeat(key[at], np.minimum(np.diff(at, append=len(key)), 2))
+    for part, a, b in split_by_range(key, ranges):
+        send(part, own, b"", b"", key[a:b].tobytes())
     return _rows(kinds)
 
 
+def _between(first: np.ndarray, last: np.ndarray, n: int) -> np.ndarray:
+    """Which of n places lie in any of the ranges, both ends included."""
+    return np.cumsum(np.bincount(first, minlength=n + 1) - np.bincount(last + 1, minlength=n + 1))[:n] > 0
+
+
 def _repeated_windows(table: pa.Table, size: int) -> pa.Table:
-    """For each chunk, the windows of its stretches that start more than once in the corpus."""
+    """For each chunk, hashes of its windows that start more than once in the corpus."""
+    counted = _buffers(table.column("hashes"), np.uint64)
+    every = np.sort(np.concatenate(counted))
+    at = group_starts(every)
+    recurring = every[at][np.diff(at, append=len(every)) > 1]
+    answers = [[np.unique(keys[contained(keys, recurring)])] for keys in counted]
     pieces = _buffers(table.column("stretches"), _STRETCH)
     head = np.concatenate(pieces)
     owner = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
@@ -177,21 +254,39 @@ def _repeated_windows(table: pa.Table, size: int) -> pa.Table:
     start = np.cumsum(head["size"].astype(np.int64)) - head["size"]
     order = np.lexsort((head["size"], head["digest"], head["seed"]))
     head, owner, start = head[order], owner[order], start[order]
-    new = np.ones(len(head), bool)
-    new[1:] = (head[1:][["seed", "digest", "size"]] != head[:-1][["seed", "digest", "size"]])
+    new = _changes(head["seed"], head["digest"], head["size"])
     at = np.flatnonzero(new)
-    copies = np.diff(at, append=len(head)) + np.add.reduceat(head["several"], at)
+    whole = np.diff(at, append=len(head)) + np.add.reduceat(head["several"], at) > 1
     which = np.cumsum(new) - 1
-    distinct, places = head[at], start[at]
-    found = [[(0, int(d["size"]) - size)] if n > 1 else [] for d, n in zip(distinct, copies, strict=True)]
-    different = np.concatenate([np.zeros(0, np.int64), *(np.arange(a, b) for a, b in runs(distinct["seed"]) if (b - a > 1 or distinct["inner"][a]) and (copies[a:b] == 1).any())])
-    for stretch, first, last in _repeated_ranges(data, places[different], distinct["size"][different].astype(np.int64), distinct["seed"][different], size):
-        if copies[different[stretch]] == 1:
-            found[different[stretch]].append((first, last))
-    answers: list[list[tuple[int, int, int]]] = [[] for _ in pieces]
-    for stretch, chunk in zip(which.tolist(), owner.tolist(), strict=True):
-        answers[chunk] += [(distinct["digest"][stretch], a, b) for a, b in found[stretch]]
-    return _rows({"chunk": (pa.int32(), table.column("chunk").to_pylist()), "answer": (pa.binary(), [np.array(a, _REPEATED).tobytes() for a in answers])})
+    places, sizes, seeds = start[at], head["size"][at].astype(np.int64), head["seed"][at]
+    found: list[np.ndarray] = []
+    for i, j in _batches(seeds, sizes):
+        text, begins = _gathered(data, places[i:j], sizes[i:j])
+        repeated = np.repeat(whole[i:j], sizes[i:j])
+        # Stretches that were sent once are compared with all others of their seed.
+        open_ = np.flatnonzero(np.isin(seeds[i:j], seeds[i:j][~whole[i:j]]))
+        if len(open_):
+            inside, _ = _gathered(np.arange(len(text)), begins[open_], sizes[i:j][open_])
+            repeated[inside] |= _twice(text[inside], sizes[i:j][open_], size)
+        repeated &= np.repeat(begins[1:], sizes[i:j]) - np.arange(len(text)) >= size
+        starts = np.flatnonzero(repeated)
+        keys = W.mix(RangeHashes(text).of(starts, starts + size))
+        found += np.split(keys, np.searchsorted(starts, begins[1:-1]))
+    for n, piece in zip(which.tolist(), owner.tolist(), strict=True):
+        answers[piece].append(found[n])
+    return _rows({"chunk": (pa.int32(), table.column("chunk").to_pylist()), "answer": (pa.binary(), [np.unique(np.concatenate(a)).tobytes() for a in answers])})
+
+
+def _batches(seeds: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
+    """From and to of whole seeds whose stretches have about ARRAY_SYMBOLS bytes together."""
+    out: list[tuple[int, int]] = []
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    for a, b in runs(seeds):
+        if out and ends[b] - ends[out[-1][0]] <= ARRAY_SYMBOLS:
+            out[-1] = (out[-1][0], b)
+        else:
+            out.append((a, b))
+    return out
 
 
 def _gathered(data: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,91 +295,47 @@ def _gathered(data: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> tuple[
     return data[np.repeat(places - at[:-1], sizes) + np.arange(at[-1])], at
 
 
-def _repeated_ranges(data: np.ndarray, places: np.ndarray, sizes: np.ndarray, seeds: np.ndarray, size: int) -> list[tuple[int, int, int]]:
-    """(stretch, first window, last window) of each range of windows that stand in several places.
+def _twice(data: np.ndarray, sizes: np.ndarray, size: int) -> np.ndarray:
+    """Whether the window from each byte on occurs twice in the stretches, by one suffix array.
 
-    Stretches around a common passage are many and differ in what surrounds it. Windows whose
-    hash occurs once are cut off first, which leaves few different ranges for the suffix array.
+    What has no window with a recurring hash is left out of the array.
     """
-    batches = []
-    begins = np.concatenate(([0], np.cumsum(sizes)))
-    i = 0
-    while i < len(sizes):
-        j = max(i + 1, int(np.searchsorted(begins, begins[i] + ARRAY_SYMBOLS, "right")) - 1)
-        batches.append((i, j))
-        i = j
-
-    def windows(i: int, j: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, RangeHashes]:
-        text, at = _gathered(data, places[i:j], sizes[i:j])
-        starts = np.flatnonzero(np.repeat(at[1:], sizes[i:j]) - np.arange(len(text)) >= size)
-        hashes = RangeHashes(text)
-        return at, starts, hashes.of(starts, starts + size), hashes
-
-    every = np.sort(np.concatenate([np.zeros(0, np.uint64), *(windows(i, j)[2] for i, j in batches)]))
-    recurring = np.unique(every[1:][every[1:] == every[:-1]])
-    del every
-    parts = []
-    for i, j in batches:
-        at, starts, keys, hashes = windows(i, j)
-        flags = np.zeros(at[-1], bool)
-        flags[starts] = contained(keys, recurring)
-        edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
-        first, end = edges[::2], edges[1::2]
-        own = np.searchsorted(at, first, "right") - 1
-        parts.append(np.stack([own + i, first - at[own], end - 1 - at[own], hashes.of(first, end - 1 + size).view(np.int64)]))
-    stretch, first, last, digest = np.concatenate([np.zeros((4, 0), np.int64), *parts], axis=1)
-    order = np.lexsort((last - first, digest, seeds[stretch]))
-    stretch, first, last, digest = stretch[order], first[order], last[order], digest[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (digest[1:] != digest[:-1]) | ((last - first)[1:] != (last - first)[:-1]) | (seeds[stretch[1:]] != seeds[stretch[:-1]])
-    at = np.flatnonzero(new)
-    which = np.cumsum(new) - 1
-    twice = np.diff(at, append=len(order)) > 1
-    begin, length = places[stretch[at]] + first[at], last[at] - first[at] + size
-    ranges: list[list[tuple[int, int]]] = [[(0, int(n) - size)] if t else [] for n, t in zip(length, twice, strict=True)]
-    batch: list[int] = []
-    for a, b in [*runs(seeds[stretch[at]]), (0, 0)]:
-        if batch and (a == b or length[batch].sum() + length[a:b].sum() > ARRAY_SYMBOLS):
-            _search(data, begin[batch], length[batch], batch, size, ranges)
-            batch = []
-        if not twice[a:b].all():
-            batch += range(a, b)
-    return [(s, f + a, f + b) for s, f, w in zip(stretch.tolist(), first.tolist(), which.tolist(), strict=True) for a, b in ranges[w]]
-
-
-def _search(data: np.ndarray, places: np.ndarray, sizes: np.ndarray, names: list[int], size: int, found: list[list[tuple[int, int]]]) -> None:
-    """Puts different ranges into one suffix array and notes which of their windows occur twice."""
-    ends = np.cumsum(sizes + 1)
-    text = np.ones(ends[-1] + 1, np.int32)  # 1 parts the ranges, 0 ends the text
+    starts = np.flatnonzero(np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data)) >= size)
+    keys = RangeHashes(data).of(starts, starts + size)
+    every = np.sort(keys)
+    near = np.zeros(len(data), bool)
+    near[starts] = contained(keys, np.unique(every[1:][every[1:] == every[:-1]]))
+    edges = np.flatnonzero(np.diff(near, prepend=False, append=False))
+    first, lengths = edges[::2], edges[1::2] - edges[::2] + size - 1
+    out = np.zeros(len(data), bool)
+    if not len(first):
+        return out
+    inside, _ = _gathered(np.arange(len(data)), first, lengths)
+    text = np.ones(len(inside) + len(first) + 1, np.int32)  # 1 parts the ranges, 0 ends the text
     text[-1] = 0
-    inside, at = _gathered(data, places, sizes)
-    text[np.arange(len(inside)) + np.repeat(np.arange(len(sizes)), sizes)] = inside.astype(np.int32) + 2
+    at = np.arange(len(inside)) + np.repeat(np.arange(len(first)), lengths)
+    text[at] = data[inside].astype(np.int32) + 2
     above, length = common_prefixes(text, sort_suffixes(text))
+    # What is in common may run over the end of a range, but no window does.
     twice = length >= size
     twice[above[twice]] = True
-    for name, begin, end in zip(names, (at[:-1] + np.arange(len(sizes))).tolist(), ends.tolist(), strict=True):
-        if not found[name]:
-            edges = np.flatnonzero(np.diff(twice[begin : end - size], prepend=False, append=False))
-            found[name] = [(int(a), int(b) - 1) for a, b in zip(edges[::2], edges[1::2], strict=True)]
+    fits = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(inside)) >= size
+    out[inside[fits & twice[at]]] = True
+    return out
 
 
 def _without_repeats(table: pa.Table, answers: pa.Table, names: list[str], text: str, size: int, seed: int) -> pa.Table:
-    known = np.concatenate(_buffers(answers.column("answer"), _REPEATED)) if len(answers) else np.zeros(0, _REPEATED)
-    known = np.sort(known, order="digest")
-    at = group_starts(known["digest"])
-    counts = np.diff(at, append=len(known))
+    repeated, copied = _answered(answers, "answer"), _answered(answers, "copied")
     rest, texts, n_removed, n_spans = [], [], [], []
     for data, text_at in _slices(table.column(text)):
-        _, first, last, _, hashes = _stretches(data, text_at, size, seed)
-        digest = hashes.of(first, last + size)
-        hit = np.flatnonzero(contained(digest, known["digest"][at]))
-        which = np.searchsorted(known["digest"][at], digest[hit])
-        # One row for each repeated range of each stretch that has any.
-        times = counts[which]
-        ranges = known[np.repeat(at[which], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)]
-        begin = np.repeat(first[hit], times)
-        change = np.bincount(begin + ranges["first"], minlength=len(data) + 1) - np.bincount(begin + ranges["last"] + size, minlength=len(data) + 1)
-        gone = np.cumsum(change[: len(data)]) > 0
+        at = np.zeros(0, np.int64)
+        if len(repeated) or len(copied):
+            _, first, last, _, hashes = _stretches(data, text_at, size, seed)
+            whole = contained(_digests(first, last, size, hashes), copied)
+            at = np.flatnonzero(_between(first[~whole], last[~whole], len(data)))
+            at = at[_places(W.mix(hashes.of(at, at + size)), repeated)]
+            at = np.concatenate((at, np.flatnonzero(_between(first[whole], last[whole], len(data)))))
+        gone = W.covered(at, size, len(data))
         starts = gone.copy()
         starts[1:] &= ~gone[:-1]
         inner = text_at[:-1][text_at[:-1] < len(data)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from jobsift.llm import chunks, repeats
@@ -47,5 +48,27 @@ def test_removed_bytes_match_a_plain_count(spark, monkeypatch, size, texts_in_ch
     assert all((r.text or "") == bytes(r.rest).decode("utf-8", "ignore") for r in rows)
 
 
+def test_different_surroundings_of_a_common_passage_do_not_meet(spark, monkeypatch):
+    rng = random.Random(7)
+    make = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = make(500)
+    docs = [(i, make(600) + passage + make(600)) for i in range(300)]
+    search = repeats._repeated_windows
+
+    def bounded(table, size):
+        met = Counter()
+        for x in table.column("stretches"):
+            for stretch in np.frombuffer(x.as_py(), repeats._STRETCH):
+                met[stretch["seed"]] += int(stretch["size"])
+        if max(met.values(), default=0) > 50_000:
+            raise ValueError(f"{max(met.values())} bytes met around one passage")
+        return search(table, size)
+
+    monkeypatch.setattr(repeats, "_repeated_windows", bounded)
+    monkeypatch.setattr(repeats, "ARRAY_SYMBOLS", 50_000)
+    rows = remove_repeats(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.rest)) for r in rows) == by_hand(docs, 400)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
