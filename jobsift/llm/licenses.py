@@ -39,13 +39,20 @@ KNOWN = [
 ]
 
 
+_OWN_WORDS = "notices?|holders?|owners?|laws?|licenses?|statements?|permissions?|interests?|protection|infringement|and|or|on|in|of|to|is"
+_OWNED = (
+    r"(?m)^[^\p{L}\p{N}\n(©]*(?:(?:portions[ \t]+)?(?:\(c\)|©|copyright[ \t]*©|copyright\b(?![ \t]*(?:,|(?:" + _OWN_WORDS + r")\b))[^\p{L}\p{N}\n]*[\p{L}\p{N}]).*"
+    r"|all rights reserved[^\p{L}\p{N}\n]*)$"
+)
+
+
 def canonical_lines(text: Column) -> Column:
     """Canonical form of a text, its line breaks kept."""
     lower = F.lower(text)
     for british, american in SPELLINGS.items():
         lower = F.replace(lower, F.lit(british), F.lit(american))
-    # A line that begins with a copyright sign or word and names a year or a holder, not a sentence about notices.
-    owned = F.regexp_replace(lower, r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright[ \t]*(?:\(c\)|©|[12]\d{3}|by )|\(c\)|©).*$", "")
+    # A line that begins with a copyright sign or word and names a year or a holder, not a licence's own sentence about copyright.
+    owned = F.regexp_replace(lower, _OWNED, "")
     return F.regexp_replace(owned, r"[^\p{L}\p{N}\n]+", " ")
 
 

@@ -25,6 +25,15 @@ def test_variants_of_known_texts_are_found(spark):
     assert third == [("", ["CC-BY-NC-4.0", "MIT"]), ("CC-BY-NC-4.0", ["CC-BY-NC-4.0"])]
 
 
+def test_lines_that_name_a_holder_do_not_count(spark):
+    # Holders made up for the test.
+    lines = ["Copyright Jane Doe", "Copyright: 2020 X", "Portions copyright (c) 2020 X", "(c) X\nAll rights reserved.", "Copyright © 2020 X"]
+    wrapped = MIT.replace("above copyright", "above\ncopyright").replace("OR COPYRIGHT", "OR\nCOPYRIGHT")
+    docs = [(i, f"{line}\n\n{wrapped}") for i, line in enumerate(lines)]
+    found = find_licenses(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, "MIT") for i in range(len(lines))]
+
+
 def test_empty_tables_and_no_python_in_the_plan(spark):
     table = spark.createDataFrame([(1, "a")], "doc_id bigint, text string")
     assert find_licenses(table.limit(0)).count() == 0
