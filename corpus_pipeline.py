@@ -18,6 +18,10 @@ from jobsift.llm.repeats import remove_repeats
 from jobsift.plans.tables import load, new_work_dir
 
 
+#: Repeated passages of more words than this are cut. So many words are hardly ever shorter than the bytes.
+PASSAGE_WORDS, PASSAGE_BYTES = 50, 230
+
+
 def _counted(docs: DataFrame, columns: list[str]) -> DataFrame:
     """The given columns, with n_chars (where there is one) counting the text as it is now."""
     if "n_chars" in columns:
@@ -36,8 +40,8 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def no_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts long strings that occur more than once out of the texts."""
-    return _counted(remove_repeats(docs), docs.columns)
+    """Cuts passages of more than 50 words that occur more than once out of the texts."""
+    return _counted(remove_repeats(docs, repeat_bytes=PASSAGE_BYTES, over_words=PASSAGE_WORDS), docs.columns)
 
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

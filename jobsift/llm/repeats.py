@@ -34,7 +34,7 @@ _SEED = np.dtype([("seed", "u8"), ("digest", "u8"), ("several", "u1"), ("inner",
 _STRETCH = np.dtype([("seed", "u8"), ("digest", "u8"), ("size", "u4"), ("several", "u4")])
 
 
-def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", repeat_bytes: int = REPEAT_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", repeat_bytes: int = REPEAT_BYTES, over_words: int = 0) -> DataFrame:
     """Takes out every byte covered by a string of `repeat_bytes` bytes that also starts anywhere else.
 
     Texts are UTF-8 bytes; strings never cross rows, may overlap, and are judged on the texts as
@@ -42,7 +42,8 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     removed runs) and rest (the remaining bytes); the text becomes `rest` read as UTF-8, where
     characters that lost some of their bytes are left out. Null texts stay null and count as
     empty. Repeated rows remove each other if long enough. Other columns stay; those named like
-    an added one are replaced.
+    an added one are replaced. With `over_words`, removed runs that hold no more whole words than
+    that stay.
     """
     chunks = chunk_count(docs)
     chunk = free_name(docs, "chunk")
@@ -62,7 +63,7 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     gone = repeated.withColumn("copied", nothing).unionByName(shared.select("chunk", "copied", nothing.alias("answer")))
     added = [field("n_bytes", "bigint"), field("n_removed", "bigint"), field("n_spans", "bigint"), field("rest", "binary")]
     schema = T.StructType([*(docs.schema[c] for c in names), *added])
-    return texts.groupBy(chunk).cogroup(gone.groupBy("chunk")).applyInArrow(lambda t, a: _without_repeats(t, a, names, text, repeat_bytes, seed), schema)
+    return texts.groupBy(chunk).cogroup(gone.groupBy("chunk")).applyInArrow(lambda t, a: _without_repeats(t, a, names, text, repeat_bytes, seed, over_words), schema)
 
 
 def _stretches(data: np.ndarray, text_at: np.ndarray, size: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, RangeHashes]:
@@ -324,7 +325,26 @@ def _twice(data: np.ndarray, sizes: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _without_repeats(table: pa.Table, answers: pa.Table, names: list[str], text: str, size: int, seed: int) -> pa.Table:
+def _run_starts(gone: np.ndarray, text_at: np.ndarray) -> np.ndarray:
+    starts = gone.copy()
+    starts[1:] &= ~gone[:-1]
+    inner = text_at[:-1][text_at[:-1] < len(gone)]
+    starts[inner] = gone[inner]
+    return starts
+
+
+def _whole_words(data: np.ndarray, text_at: np.ndarray, gone: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """For each run (from 1 on), how many words have all their letters and digits in it."""
+    found = W.Splitter(W.VERBATIM).words(data, text_at)
+    letters = W.ALPHANUMERIC.byte_values()[data] != 0
+    count = np.concatenate(([0], np.cumsum(letters)))
+    left = np.concatenate(([0], np.cumsum(letters & ~gone)))
+    whole = (count[found.ends] > count[found.starts]) & (left[found.ends] == left[found.starts])
+    first = np.flatnonzero(letters)[count[found.starts[whole]]]
+    return np.bincount(run[first], minlength=int(run[-1]) + 1)
+
+
+def _without_repeats(table: pa.Table, answers: pa.Table, names: list[str], text: str, size: int, seed: int, over_words: int) -> pa.Table:
     repeated, copied = _answered(answers, "answer"), _answered(answers, "copied")
     rest, texts, n_removed, n_spans = [], [], [], []
     for data, text_at in _slices(table.column(text)):
@@ -336,10 +356,11 @@ def _without_repeats(table: pa.Table, answers: pa.Table, names: list[str], text:
             at = at[_places(W.mix(hashes.of(at, at + size)), repeated)]
             at = np.concatenate((at, np.flatnonzero(_between(first[whole], last[whole], len(data)))))
         gone = W.covered(at, size, len(data))
-        starts = gone.copy()
-        starts[1:] &= ~gone[:-1]
-        inner = text_at[:-1][text_at[:-1] < len(data)]
-        starts[inner] = gone[inner]
+        starts = _run_starts(gone, text_at)
+        if over_words and len(at):
+            run = np.cumsum(starts)
+            gone &= (_whole_words(data, text_at, gone, run) > over_words)[run]
+            starts &= gone
         total = lambda flags, text_at=text_at: np.diff(np.concatenate(([0], np.cumsum(flags)))[text_at])
         n_removed.append(total(gone))
         n_spans.append(total(starts))
