@@ -6,6 +6,8 @@ everything but letters and digits as one space. Only DataFrame functions are use
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,29 @@ KNOWN = [
     ("CC0-1.0", "Released under CC0 1.0 Universal."),
 ]
 
+#: Names that notices call licences by.
+NAMES = {
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "GPL-2.0-only": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GPL v2", "GPLv2"],
+    "GPL-3.0-only": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GPL v3", "GPLv3"],
+    "LGPL-2.1-only": ["GNU Lesser General Public License, version 2.1", "LGPL v2.1", "LGPLv2.1"],
+    "LGPL-3.0-only": ["GNU Lesser General Public License, version 3", "LGPL v3", "LGPLv3"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "Unlicense": ["Unlicense"],
+}
+_OPENINGS = ["Licensed under the ", "Released under the ", "Distributed under the ", "This work is licensed under the ", "This project is licensed under the "]
+
+
+def known_licenses() -> list[tuple[str, str]]:
+    """All built-in texts and notices: those above, the full texts in `license_texts`, and notices by name."""
+    texts = [(f.stem, f.read_text("utf-8")) for f in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+    notices = [(spdx, opening + name) for spdx, names in NAMES.items() for name in names for opening in _OPENINGS]
+    return [*KNOWN, *texts, *notices, *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES)]
+
 
 _OWN_WORDS = "notices?|holders?|owners?|laws?|licenses?|statements?|permissions?|interests?|protection|infringement|and|or|on|in|of|to|is"
 _OWNED = (
@@ -68,7 +93,7 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None, *, key: str =
     sorted licences named by lines that are known notices as a whole. Null and empty texts match
     nothing. Repeated rows get a row each. Only id and text are read.
     """
-    known = docs.sparkSession.createDataFrame(KNOWN, "license string, text string") if known is None else known
+    known = docs.sparkSession.createDataFrame(known_licenses(), "license string, text string") if known is None else known
     lines = known.select("license", canonical_lines(F.col("text")).alias("text"))
     digests = settled(lines.select("license", _digest(F.col("text")).alias("digest"), F.length("text").alias("size")).where("size > 0").groupBy("digest").agg(F.min("license").alias("license"), F.max("size").alias("size")))
     longest = digests.agg(F.coalesce(F.max("size"), F.lit(0))).first()[0]

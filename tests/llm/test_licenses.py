@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from jobsift.llm.licenses import KNOWN, find_licenses
+from jobsift.llm.licenses import KNOWN, find_licenses, known_licenses
 
 MIT = KNOWN[0][1]
 
@@ -34,6 +34,15 @@ def test_lines_that_name_a_holder_do_not_count(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(i, "MIT") for i in range(len(lines))]
 
 
+def test_full_texts_and_notices_of_common_licenses(spark):
+    full = {name: text for name, text in known_licenses() if len(text) > 1000}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"} <= set(full)
+    docs = [*((name, text.upper()) for name, text in full.items()), ("notice", "Some prose.\nLicensed under the GPL v3.")]
+    found = {r.doc_id: r for r in find_licenses(spark.createDataFrame(docs, "doc_id string, text string")).collect()}
+    assert all(found[name].license == name for name in full)
+    assert found["notice"].notices == ["GPL-3.0-only"]
+
+
 def test_empty_tables_and_no_python_in_the_plan(spark):
     table = spark.createDataFrame([(1, "a")], "doc_id bigint, text string")
     assert find_licenses(table.limit(0)).count() == 0
