@@ -42,6 +42,8 @@ class WordRule:
 ALPHANUMERIC = WordRule((*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)), lower=True)
 #: Runs between white space, as written.
 VERBATIM = WordRule(WHITESPACE, lower=False)
+#: Lines, white space included.
+LINES = WordRule((0x0A,), lower=False)
 #: Runs between white space; case of A-Z ignored.
 CASELESS = WordRule(WHITESPACE, lower=True)
 
