@@ -12,17 +12,22 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from jobsift.operators import audit, feeds, history, media, quality, reports, search, similarity
+from jobsift.functions.times import utc_date
+from jobsift.operators import audit, feeds, history, linkage, media, quality, reports, search, similarity
 from jobsift.operators.extract import apply_extractors as _apply_extractors
 from jobsift.operators.extract import extract_field, extract_postings as _extract_postings
 from jobsift.operators.grouping import spread
 from jobsift.operators.listings import current_postings, distinct_listings, edited_report, latest_listing
 from jobsift.operators.predict import predict_job_type as _predict_job_type
-from jobsift.plans.keyed import read_table, upsert_postings_by_path as _upsert
+from jobsift.plans.keyed import posting_records, read_table, upsert_postings_by_path as _upsert
 from jobsift.plans.publish import publish_partitioned_by_year, read_partitioned_by_year
 from jobsift.plans.tables import load, new_work_dir, shared_dir
+from jobsift.plans.versions import VersionedTable, version_sizes
+from jobsift.plans.warehouse import load_warehouse, query_warehouse
 from jobsift.sources import postings as feeds_parser
+from jobsift.sources.repair import repair_feed_postings as _repair
 
 OPEN_ON = dt.date(2020, 6, 15)
 NEAR_DUPLICATE_THRESHOLD = 0.8
@@ -303,6 +308,16 @@ def read_csv_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds_parser.parse_csv_postings(load(spark, tables_dir, "csv_posting_files"))
 
 
+def repair_feed_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed postings of the current JSON and CSV feeds, with misspelt keys and other pay and date formats repaired."""
+    return _repair(*(latest_listing(load(spark, tables_dir, f"{kind}_posting_files")) for kind in ("json", "csv")))
+
+
+def match_incomplete_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bulletin behind each feed record without class code or opening date, by how well their fields agree."""
+    return linkage.match_incomplete_records(repair_feed_postings(spark, tables_dir), current(spark, tables_dir))
+
+
 def quarantine_corrupt_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON posting files that are empty or not one complete JSON value, with the reason."""
     found = feeds_parser.json_problems(load(spark, tables_dir, "json_posting_files"))
@@ -378,3 +393,28 @@ def upsert_postings_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "postings-by-path")
     _upsert(spark, root, load(spark, tables_dir, "bulletin_files"))
     return read_table(spark, root)
+
+
+def monthly_batches(spark: SparkSession, records: DataFrame) -> list[tuple[dt.date, DataFrame]]:
+    """Records by the UTC month of their ``modification_time``, oldest first, each month read from its own folder."""
+    folder = new_work_dir(spark, "monthly-records")
+    records.withColumn("month", F.trunc(utc_date(F.col("modification_time")), "month")).write.partitionBy("month").parquet(folder)
+    stored = spark.read.schema(T.StructType([*records.schema.fields, T.StructField("month", T.DateType())])).parquet(folder)
+    months = [row.month for row in stored.select("month").distinct().orderBy("month").collect()]
+    return [(month, stored.where(F.col("month") == F.lit(month)).drop("month")) for month in months]
+
+
+def expire_published_versions(spark: SparkSession, tables_dir: str, keep: int = 12) -> DataFrame:
+    """Apply all listings month by month to a table with versions, remove old versions, and measure those that are kept."""
+    table = VersionedTable(spark, new_work_dir(spark, "postings-versions"), ["path"], "modification_time")
+    for month, records in monthly_batches(spark, posting_records(bulletins(spark, tables_dir))):
+        table.apply(records, str(month))
+    table.expire(keep)
+    return version_sizes(table)
+
+
+def load_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the postings of all sources into a fresh warehouse, and query its four tables together."""
+    root = new_work_dir(spark, "warehouse")
+    load_warehouse(dedupe_postings_across_sources(spark, tables_dir), root)
+    return query_warehouse(spark, root)

@@ -17,12 +17,13 @@ from __future__ import annotations
 import csv
 import io
 import sys
-from typing import Iterator
+from typing import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from jobsift.schema import POSTING_FIELDS, POSTING_SCHEMA
 
@@ -53,14 +54,27 @@ def leading_date(text: Column) -> Column:
 # ---------------------------------------------------------------- JSON
 
 
-def _json_field(obj: Column, name: str, dtype: T.DataType) -> Column:
-    value = obj[name]
-    kind = F.schema_of_variant(value)
+# A number outside of strings, after everything that stands before it.
+_JSON_NUMBER = r'\G((?:[^"\d\-]|"(?:[^"\\]|\\.)*+")*+)(-?\d[\d.eE+\-]*+)'
+
+
+def is_number(value: Column) -> Column:
+    """Whether a VARIANT is a JSON number."""
+    return F.schema_of_variant(value).rlike(_NUMERIC_VARIANT)
+
+
+def json_text(value: Column, written: Column) -> Column:
+    """A JSON string as it is, a number as it was written, and another value as its JSON text."""
+    return F.try_variant_get(F.when(is_number(value), written).otherwise(value), "$", "string")
+
+
+def _json_field(name: str, dtype: T.DataType) -> Column:
+    value = F.col("obj")[name]
     if isinstance(dtype, T.DoubleType):
-        return F.when(kind.rlike(_NUMERIC_VARIANT), F.try_variant_get(value, "$", "double"))
+        return F.when(is_number(value), F.try_variant_get(value, "$", "double"))
     if isinstance(dtype, T.DateType):
-        return F.when(kind == "STRING", leading_date(F.try_variant_get(value, "$", "string")))
-    return F.try_variant_get(value, "$", "string")
+        return F.when(F.schema_of_variant(value) == "STRING", leading_date(F.try_variant_get(value, "$", "string")))
+    return json_text(value, F.col("written")[name])
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
@@ -81,52 +95,63 @@ def one_json_value(text: Column) -> Column:
 
 
 def json_documents(df: DataFrame, body: str = "body") -> DataFrame:
-    """Adds ``doc`` (the parsed VARIANT, NULL when invalid) and drops empty or blank bodies."""
+    """Adds ``doc`` (the parsed VARIANT, NULL when invalid) and drops empty or blank bodies.
+
+    ``doc_written`` is the same document with its numbers as strings: a VARIANT keeps the
+    value of a number, not its spelling.
+    """
     accept_repeated_keys(df.sparkSession)
     text = strip_bom(F.col(body))
-    return df.where(~is_blank(text)).withColumn("doc", one_json_value(text))
+    written = F.try_parse_json(F.regexp_replace(text, _JSON_NUMBER, '$1"$2"'))
+    return df.where(~is_blank(text)).withColumns({"doc": one_json_value(text), "doc_written": written})
+
+
+def _elements(doc: str) -> Column:
+    """The elements of a top-level array, else the document itself."""
+    return F.coalesce(F.try_variant_get(doc, "$", "array<variant>"), F.array(F.col(doc)))
 
 
 def json_objects(df: DataFrame, body: str = "body") -> DataFrame:
     """One row per record: each top-level object or array element, with its 1-based ``record_no``.
 
     ``obj`` is the record as ``map<string, variant>``; it is NULL for a non-object element
-    and for an unparsable body (which still gives one record).
+    and for an unparsable body (which still gives one record). ``written`` is the same with
+    numbers as strings, spelled as in the body.
     """
-    docs = json_documents(df, body)
-    as_array = F.try_variant_get("doc", "$", "array<variant>")
-    elements = F.when(F.col("doc").isNull(), F.array(F.lit(None).cast("variant"))).otherwise(
-        F.coalesce(as_array, F.array(F.col("doc")))
-    )
-    exploded = docs.select("*", F.posexplode(elements).alias("_pos", "_elem"))
-    return exploded.withColumn("record_no", (F.col("_pos") + 1).cast("int")).withColumn(
-        "obj", F.try_variant_get("_elem", "$", "map<string,variant>")
-    ).drop("_pos", "_elem")
+    both = F.arrays_zip(_elements("doc").alias("obj"), _elements("doc_written").alias("written"))
+    records = F.when(F.col("doc").isNull(), F.slice(both, 1, 1)).otherwise(both)
+    exploded = json_documents(df, body).select("*", F.posexplode(records).alias("_pos", "_elem"))
+    as_map = {name: F.try_variant_get(F.col("_elem")[name], "$", "map<string,variant>") for name in ("obj", "written")}
+    return exploded.withColumns({"record_no": (F.col("_pos") + 1).cast("int"), **as_map}).drop("_pos", "_elem", "doc_written")
 
 
 def parse_json_postings(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("path",), with_record_no: bool = False) -> DataFrame:
     """Posting records from JSON bodies under the declared schema (never inferred).
 
     A field takes the value of the key spelled exactly as the field; strings pass through
-    unchanged (other JSON values as their JSON text), doubles need a JSON number, dates a
+    unchanged (numbers as they are written, other JSON values as their JSON text), doubles need a JSON number, dates a
     string beginning with a valid ``yyyy-MM-dd``. A bad value nulls only its field.
     """
     objs = json_objects(df, body)
-    fields = [_json_field(F.col("obj"), f.name, f.dataType).alias(f.name) for f in POSTING_SCHEMA.fields]
+    fields = [_json_field(f.name, f.dataType).alias(f.name) for f in POSTING_SCHEMA.fields]
     extra = ["record_no"] if with_record_no else []
     return objs.select(*keep, *extra, *fields)
 
 
+def meant_field(name: Column) -> Column:
+    """The posting field that a key or header name means: equal but for case and for characters other than a-z and 0-9."""
+    fields = F.create_map(*[F.lit(x) for f in POSTING_FIELDS for x in (f.replace("_", ""), f)])
+    return fields[F.regexp_replace(F.lower(name), "[^a-z0-9]", "")]
+
+
 def json_key_drift(df: DataFrame, body: str = "body") -> DataFrame:
     """Keys of posting objects that miss the schema: objects and files having each, and the field meant."""
     objs = json_objects(df, body).where(F.col("obj").isNotNull())
     keys = objs.select("path", F.explode(F.map_keys("obj")).alias("json_key"))
     off = keys.where(~F.col("json_key").isin(POSTING_FIELDS))
-    squashed = F.regexp_replace(F.lower("json_key"), "[^a-z0-9]", "")
-    candidates = F.create_map(*[F.lit(x) for f in POSTING_FIELDS for x in (f.replace("_", ""), f)])
     per_file = off.groupBy("json_key", "path").agg(F.count("*").alias("n"))
     return per_file.groupBy("json_key").agg(F.sum("n").alias("objects"), F.count("*").alias("files")).select(
-        "json_key", "objects", "files", candidates[squashed].alias("meant")
+        "json_key", "objects", "files", meant_field(F.col("json_key")).alias("meant")
     )
 
 
@@ -160,33 +185,16 @@ def csv_records(body: str) -> Iterator[list[str]]:
         taken.clear()
 
 
-def csv_cells(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("path",)) -> DataFrame:
-    """Raw cells per CSV record, one column per posting field, after the ``keep`` columns.
-
-    The first record is the header; cells map to fields by exact header name (the first of
-    equal names). ``cells`` and ``expected`` count the cells of the record and the header. A
-    file whose header names no field, or without any record, gives one row with
-    ``has_header = false``.
-    """
-    numbers = [T.StructField(name, T.IntegerType()) for name in ("record_no", "cells", "expected")]
-    added = [*numbers, T.StructField("has_header", T.BooleanType()), *[T.StructField(f, T.StringType()) for f in POSTING_FIELDS]]
-    types = [pa.int32()] * len(numbers) + [pa.bool_()] + [pa.string()] * len(POSTING_FIELDS)
+def _csv_rows(df: DataFrame, body: str, keep: tuple[str, ...], added: T.StructType, rows_of: Callable[[Iterator[list[str]]], list[tuple]]) -> DataFrame:
+    """The ``keep`` columns of each file with the rows that ``rows_of`` makes of its records."""
+    types = [to_arrow_type(f.dataType) for f in added.fields]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(sys.maxsize)
         for batch in batches:
             files, rows = [], []
             for file, text in enumerate(batch.column(len(keep)).to_pylist()):
-                records = csv_records(text or "")
-                header = next(records, [])
-                places = [header.index(f) if f in header else None for f in POSTING_FIELDS]
-                if all(place is None for place in places):
-                    found = [(None, None, None, False, *[None] * len(places))]
-                else:
-                    found = [
-                        (n, len(cells), len(header), True, *[cells[i] if i is not None and i < len(cells) else None for i in places])
-                        for n, cells in enumerate(records, start=1)
-                    ]
+                found = rows_of(csv_records(text or ""))
                 files += [file] * len(found)
                 rows += found
             kept = [batch.column(i).take(pa.array(files, pa.int32())) for i in range(len(keep))]
@@ -196,6 +204,41 @@ def csv_cells(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("path"
     return df.select(*keep, F.col(body).alias("body")).mapInArrow(split, T.StructType([*df.select(*keep).schema.fields, *added]))
 
 
+def csv_cells(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("path",)) -> DataFrame:
+    """Raw cells per CSV record, one column per posting field, after the ``keep`` columns.
+
+    The first record is the header; cells map to fields by exact header name (the first of
+    equal names). ``cells`` and ``expected`` count the cells of the record and the header. A
+    file whose header names no field, or without any record, gives one row with
+    ``has_header = false``.
+    """
+    numbers = [T.StructField(name, T.IntegerType()) for name in ("record_no", "cells", "expected")]
+    added = [*numbers, T.StructField("has_header", T.BooleanType()), *[T.StructField(f, T.StringType()) for f in POSTING_FIELDS]]
+
+    def by_field(records: Iterator[list[str]]) -> list[tuple]:
+        header = next(records, [])
+        places = [header.index(f) if f in header else None for f in POSTING_FIELDS]
+        if all(place is None for place in places):
+            return [(None, None, None, False, *[None] * len(places))]
+        return [
+            (n, len(cells), len(header), True, *[cells[i] if i is not None and i < len(cells) else None for i in places])
+            for n, cells in enumerate(records, start=1)
+        ]
+
+    return _csv_rows(df, body, keep, T.StructType(added), by_field)
+
+
+def csv_named_cells(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("path",)) -> DataFrame:
+    """``record_no`` and the cells of each CSV record after the header, as (name, text) in header order."""
+    added = T.StructType.fromDDL("record_no int, cells array<struct<name string, text string>>")
+
+    def by_name(records: Iterator[list[str]]) -> list[tuple]:
+        header = next(records, [])
+        return [(n, [{"name": name, "text": text} for name, text in zip(header, cells)]) for n, cells in enumerate(records, start=1)]
+
+    return _csv_rows(df, body, keep, added, by_name)
+
+
 def _typed_cell(name: str, dtype: T.DataType) -> Column:
     cell = F.nullif(F.col(name), F.lit(""))
     if isinstance(dtype, T.DoubleType):

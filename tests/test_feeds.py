@@ -201,3 +201,9 @@ def test_csv_header_check_matches_python(spark, data_dir):
             want.append((r.path, has, missing, extra, reordered))
         got = [(r.path, r.has_header, r.missing, r.extra, r.reordered) for r in jobs.csv_header_check(spark, where).collect()]
         assert sorted(got, key=repr) == sorted(want, key=repr), where
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    body = '{"classcode": 0.50, "position": 1e3, "notes": "a \\"7.0\\" b", "req": -12, "duties": {"a": [1]}, "salary_start": 2.50}'
+    row = parse_json_postings(spark.createDataFrame([("a", body)], "path string, body string")).first()
+    assert (row.classcode, row.position, row.notes, row.req, row.duties, row.salary_start) == ("0.50", "1e3", 'a "7.0" b', "-12", '{"a":[1]}', 2.5)
