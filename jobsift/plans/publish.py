@@ -9,6 +9,7 @@ pointer once and sees either the old or the new version, never a mix.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
@@ -52,14 +53,15 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the files without bytes under ``folder``, as Spark's readers spell them; hidden files are left out."""
+def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, dt.datetime]]:
+    """Files without bytes under ``folder``: path, as Spark's readers spell it, and time of change; hidden files are left out."""
     fs, hpath, _ = _fs(spark, folder)
     found, files = [], fs.listFiles(hpath, True)
     while files.hasNext():
         status = files.next()
         if status.getLen() == 0 and status.getPath().getName()[0] not in "._":
-            found.append(status.getPath().toString())
+            changed = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+            found.append((status.getPath().toString(), changed))
     return found
 
 
