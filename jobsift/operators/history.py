@@ -7,9 +7,14 @@ by the calendar, and the per-path part runs in windows keyed by (class code, dat
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsift.functions.times import utc_midnight
+
 
 def repost_salary_change(postings: DataFrame) -> DataFrame:
     """Starting-pay change from each posting's predecessor within its class code.
@@ -111,3 +116,32 @@ def postings_open_per_day(postings: DataFrame, max_span_days: int = 366) -> Data
         F.col("open_postings").cast("long").alias("open_postings"),
         F.when(F.col("d") == F.col("day"), F.col("closing")).otherwise(F.lit(0)).cast("long").alias("closing"),
     )
+
+
+def pay_in_force(versions: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """For each date and class code, the posting whose pay was in force, as far as was known then.
+
+    ``versions`` are the posting fields of every listing. Known on a date is each path's latest
+    listing before 00:00 UTC of that date. Of the known postings with pay that had opened, the
+    one that opened last counts; ties go to the later listing, then the smaller path.
+
+    A listing that no later one replaces stays known, so it is noted at its first date only and
+    carried on from there; a replaced one is noted at each date in its span. Either way postings
+    meet first in a minimum per class and date, and later work follows the calendar.
+    """
+    listed = versions.select("path", "modification_time", "classcode", "start_date", "salary_start", "salary_end").distinct()
+    replaced = F.lead("modification_time").over(Window.partitionBy("path").orderBy("modification_time"))
+    usable = F.col("classcode").isNotNull() & F.col("salary_start").isNotNull() & F.col("start_date").isNotNull()
+    spans = listed.withColumn("replaced", replaced).where(usable)
+
+    asked = F.array(*[F.lit(d) for d in sorted(set(dates))])
+    known = F.filter(asked, lambda d: (utc_midnight(d) > F.col("modification_time")) & (d >= F.col("start_date")) & (F.col("replaced").isNull() | (utc_midnight(d) <= F.col("replaced"))))
+    noted = F.when(F.col("replaced").isNull(), F.slice(known, 1, 1)).otherwise(known)
+    best = F.struct((-F.unix_date("start_date")).alias("opened"), (-F.unix_micros("modification_time")).alias("listed"), "path", "start_date", "salary_start", "salary_end")
+    notes = spans.select("classcode", F.explode(noted).alias("as_of"), F.col("replaced").isNull().alias("lasts"), best.alias("posting"))
+    per_date = notes.groupBy("classcode", "as_of").agg(F.min(F.when(F.col("lasts"), F.col("posting"))).alias("lasting"), F.min(F.when(~F.col("lasts"), F.col("posting"))).alias("passing"))
+
+    calendar = per_date.groupBy("classcode").agg(F.min("as_of").alias("first")).select("classcode", F.explode(F.filter(asked, lambda d: d >= F.col("first"))).alias("as_of"))
+    so_far = Window.partitionBy("classcode").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
+    filled = calendar.join(per_date, ["classcode", "as_of"], "left").withColumn("posting", F.least(F.min("lasting").over(so_far), "passing"))
+    return filled.where(F.col("posting").isNotNull()).select("as_of", "classcode", "posting.path", "posting.start_date", "posting.salary_start", "posting.salary_end")

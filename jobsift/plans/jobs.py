@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobsift.functions.times import utc_date
-from jobsift.operators import audit, feeds, history, linkage, media, quality, reports, search, similarity
+from jobsift.operators import audit, feeds, history, linkage, media, quality, reports, search, similarity, sketches, titles
 from jobsift.operators.extract import apply_extractors as _apply_extractors
 from jobsift.operators.extract import extract_field, extract_postings as _extract_postings
 from jobsift.operators.grouping import spread
@@ -30,6 +30,7 @@ from jobsift.sources import postings as feeds_parser
 from jobsift.sources.repair import repair_feed_postings as _repair
 
 OPEN_ON = dt.date(2020, 6, 15)
+PAY_DATES = tuple(dt.date(2015 + n // 12, n % 12 + 1, 1) for n in range(121))
 NEAR_DUPLICATE_THRESHOLD = 0.8
 FAMILY_THRESHOLD = 0.8
 SEARCH_REQUESTS = ("electrical inspector", "night shift overtime", "animal care license")
@@ -207,6 +208,11 @@ def repost_salary_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.repost_salary_change(current(spark, tables_dir))
 
 
+def pay_in_force(spark: SparkSession, tables_dir: str, dates: tuple[dt.date, ...] = PAY_DATES) -> DataFrame:
+    """The pay that each class code offered on the first day of every month, as far as was known then."""
+    return history.pay_in_force(extract_postings(spark, tables_dir), dates)
+
+
 def repost_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hiring campaigns per class code, split by quiet gaps of more than 180 days."""
     return history.repost_campaigns(current(spark, tables_dir))
@@ -228,6 +234,13 @@ def approx_distinct_classcodes_per_year(spark: SparkSession, tables_dir: str, rs
     )
 
 
+def distinct_classes_in_period(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2015, 1, 1), last: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
+    """Estimated distinct class codes for every run of months, from stored monthly sketches."""
+    folder = new_work_dir(spark, "class-sketches")
+    sketches.write_class_sketches(current(spark, tables_dir), folder)
+    return sketches.distinct_classes_in_spans(spark, folder, first, last)
+
+
 def approx_salary_quantiles_by_job_type(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Quartiles of starting pay per job type with a rank error of at most n/``accuracy``."""
     cur = current(spark, tables_dir).where(F.col("salary_start").isNotNull())
@@ -318,6 +331,13 @@ def match_incomplete_feed_records(spark: SparkSession, tables_dir: str) -> DataF
     return linkage.match_incomplete_records(repair_feed_postings(spark, tables_dir), current(spark, tables_dir))
 
 
+def match_misspelt_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bulletin title that each title in the JSON and CSV feeds most likely means."""
+    latest = {kind: latest_listing(load(spark, tables_dir, f"{kind}_posting_files")) for kind in ("json", "csv")}
+    records = feeds_parser.parse_json_postings(latest["json"]).unionByName(feeds_parser.parse_csv_postings(latest["csv"]))
+    return titles.match_titles(records, latest_listing(extract_field(bulletins(spark, tables_dir), "file_name")))
+
+
 def quarantine_corrupt_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON posting files that are empty or not one complete JSON value, with the reason."""
     found = feeds_parser.json_problems(load(spark, tables_dir, "json_posting_files"))
