@@ -10,7 +10,7 @@ micro-batch into a keyed table idempotently, so a replayed batch changes nothing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +20,7 @@ from jobsift.functions.text import flatten
 from jobsift.functions.times import utc_date, utc_hour, utc_midnight
 from jobsift.plans.keyed import merge_into, upsert_postings_by_path
 from jobsift.plans.publish import write_version
-from jobsift.streaming.state import first_per_key
+from jobsift.sources.postings import parse_json_postings
 
 # 1970-01-01 was a Thursday; weekly windows shifted by four days start on Mondays.
 MONDAY_OFFSET = "4 days"
@@ -138,17 +138,35 @@ def start_upsert_by_path(listings: DataFrame, root: str, checkpoint: str, availa
 
 
 
+def text_copies(listings: DataFrame) -> DataFrame:
+    """SHA-256 of each listing's text (UTF-8), with path, time and length: the rows from which first copies are taken."""
+    return listings.select(sha256_text(F.col("value")).alias("sha256"), "path", "modification_time", "length")
 
-def late_bulletins_from_log(listings: DataFrame, min_lag_days: int = 365) -> DataFrame:
-    """Late-arrival report over a stream of listings: each path once, from its earliest listing.
 
-    The opening date is extracted before the keyed state, so bulletin texts stay in the JVM.
-    """
-    firsts = first_per_key(with_start_date(listings), "path", ["modification_time"])
-    return late_openings(firsts, min_lag_days)
+def _posting_key(missing: str) -> Column:
+    """Class code and opening date in one value that is never NULL; ``missing`` if either is absent."""
+    return F.coalesce(F.concat(F.date_format("start_date", "yyyy-MM-dd "), "classcode"), F.lit(missing))
+
+
+def feed_arrivals(files: DataFrame) -> DataFrame:
+    """Keys of the records in JSON posting files (``path``, ``modification_time``, ``body``), and one row without a key per file."""
+    records = parse_json_postings(files, keep=("path", "modification_time"))
+    trimmed = records.select("path", "modification_time", F.regexp_replace("classcode", r"^\s+|\s+$", "").alias("classcode"), "start_date")
+    return files.selectExpr("path", "modification_time", "cast(null as string) classcode", "cast(null as date) start_date").unionByName(trimmed)
 
 
-def first_copies(listings: DataFrame) -> DataFrame:
-    """One row per distinct text (by SHA-256 of its UTF-8 bytes): its first listing by time, then path."""
-    rows = listings.select(sha256_text(F.col("value")).alias("sha256"), "path", "modification_time", "length")
-    return first_per_key(rows, "sha256", ["modification_time", "path"])
+def missing_feed_records(bulletins: DataFrame, feeds: DataFrame, wait: str = "7 days") -> DataFrame:
+    """Bulletins for which no feed record of the same class code and opening date arrives within ``wait``, before or after.
+
+    Both streams have path, modification_time, classcode and start_date. A bulletin is reported
+    once both have passed its time by ``wait``, and Spark then forgets it. Rows without a
+    complete key are never matched or reported, but their time counts: keys are therefore never
+    NULL, and the final filter names the event time, so that the optimizer drops no row before its time was seen.
+    """
+    asked = bulletins.withColumn("key", _posting_key("no bulletin key")).withWatermark("modification_time", "0 seconds")
+    given = feeds.select(F.col("modification_time").alias("feed_time"), _posting_key("no feed key").alias("feed_key")).withWatermark("feed_time", "0 seconds")
+    span = F.expr(f"interval {wait}")
+    near = (F.col("feed_time") >= F.col("modification_time") - span) & (F.col("feed_time") <= F.col("modification_time") + span)
+    joined = asked.join(given, (F.col("key") == F.col("feed_key")) & near, "left_outer")
+    complete = F.when(F.col("modification_time").isNotNull(), F.col("key") != "no bulletin key")
+    return joined.where(F.col("feed_time").isNull() & complete).select("path", "modification_time", "classcode", "start_date")
