@@ -36,3 +36,8 @@ def settled(df: DataFrame) -> DataFrame:
     """The table as a checkpoint in the shared folder: later steps read it, and a lost executor costs nothing."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def id_type(df: DataFrame, key: str) -> str:
+    """What ids are handled as: whole numbers, or else text."""
+    return "bigint" if isinstance(df.schema[key].dataType, T.IntegralType) else "string"

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,8 +27,8 @@ from jobsift.llm.frames import col, field
 from jobsift.plans.tables import load
 
 SPACE = "▁"  # how pieces write a space
-#: Stretches of text whose encoding a task remembers, about 200 bytes each.
-REMEMBERED = 200_000
+#: Stretches of text whose encoding a task remembers, about 200 bytes each, and their characters together.
+REMEMBERED, REMEMBERED_CHARS = 200_000, 8_000_000
 
 
 @dataclass
@@ -83,9 +84,8 @@ class Encoder:
 
     def forget(self) -> None:
         self.known.clear()
-        self.ids: list[int] = []
-        self.starts: list[int] = []
-        self.sizes: list[int] = []
+        self.chars = 0
+        self.ids, self.starts, self.sizes = array("i"), array("q"), array("q")
 
     def encode_stretch(self, text: str) -> list[int]:
         """Ids of the pieces with the greatest total score; of equal ones, the longer last piece wins."""
@@ -111,7 +111,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text begins. As usual for such pieces, a space goes before each text."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > REMEMBERED or self.chars > REMEMBERED_CHARS:
             self.forget()
         stretches: list[str] = []
         at = [0]
@@ -120,13 +120,14 @@ class Encoder:
             at.append(len(stretches))
         for s in set(stretches).difference(self.known):
             self.known[s] = len(self.starts)
+            self.chars += len(s)
             found = self.encode_stretch(s)
             self.starts.append(len(self.ids))
             self.sizes.append(len(found))
-            self.ids += found
+            self.ids.extend(found)
         which = np.fromiter(map(self.known.__getitem__, stretches), np.int64, len(stretches))
-        places, text_at = _spread(np.array(self.starts, np.int64)[which], np.array(self.sizes, np.int64)[which])
-        return np.array(self.ids, np.int32)[places], text_at[at]
+        places, text_at = _spread(np.frombuffer(self.starts, np.int64)[which], np.frombuffer(self.sizes, np.int64)[which])
+        return np.frombuffer(self.ids, np.int32)[places], text_at[at]
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@
 Queries are packed into tiles that fit in memory. Each tile goes to every task and is
 multiplied with the candidates a block at a time; a block keeps only the best of each
 query. Partial lists are merged per query, first within groups of partitions and then over
-all of them.
+all of them. One tile is searched at a time, and its lists are stored before the next begins.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobsift.llm.frames import col, settled
+from jobsift.llm.frames import col, id_type, settled
 from jobsift.plans.tables import load
 
 #: Numbers in a tile of queries that is sent to all tasks: 32 MB.
@@ -41,35 +42,46 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20, *, key: str =
     smaller id. A shorter vector counts as filled up with zeros. Fewer than k candidates give
     fewer rows. Rows that share an id are candidates each on their own, but an id is never its
     own match, and an id that is a query several times is asked once, with its first vector in order.
-    Scores are exact while they stay below 2^53.
+    Scores are exact while they stay below 2^53. Ids are whole numbers or text.
     """
-    rows = settled(vectors.select(col(key).cast("bigint").alias("id"), col(vector).alias("v"), is_query.alias("asked")).where("id is not null and v is not null"))
+    kind = id_type(vectors, key)
+    rows = settled(vectors.select(col(key).cast(kind).alias("id"), col(vector).alias("v"), is_query.alias("asked")).where("id is not null and v is not null"))
     queries = settled(rows.where("asked").groupBy("id").agg(F.min("v").alias("v")))
     count, width = queries.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
     tiles = -(-count * max(width, 1) // tile_numbers)
-    parts = [_tile_matches(rows, queries.where(F.pmod(F.xxhash64("id"), F.lit(tiles)) == t) if tiles > 1 else queries, k) for t in range(max(tiles, 1))]
-    found = reduce(DataFrame.union, parts)
-    best = lambda *by: F.row_number().over(Window.partitionBy("query_id", *by).orderBy(F.desc("score"), "vec_id"))
-    merged = found.withColumn("rank", best("part")).where(F.col("rank") <= k)
-    merged = merged.withColumn("rank", best()).where(F.col("rank") <= k)
-    return merged.select("query_id", "rank", "vec_id", F.col("score").cast("bigint").alias("score"))
+    parts = [_tile_matches(rows, queries.where(F.pmod(F.xxhash64("id"), F.lit(tiles)) == t) if tiles > 1 else queries, k, kind) for t in range(max(tiles, 1))]
+    return reduce(DataFrame.union, parts).select("query_id", "rank", "vec_id", F.col("score").cast("bigint").alias("score"))
 
 
-def _tile_matches(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def _tile_matches(rows: DataFrame, queries: DataFrame, k: int, kind: str) -> DataFrame:
+    """The best matches of one tile of queries, stored; nothing of the tile stays in memory."""
     table = queries.orderBy("id").toArrow()
-    ids = table.column("id").to_numpy()
-    tile = rows.sparkSession.sparkContext.broadcast((ids, _matrix(table.column("v").combine_chunks(), 0)))
+    tile = rows.sparkSession.sparkContext.broadcast((_ids(table.column("id")), _matrix(table.column("v").combine_chunks(), 0)))
+    best = lambda *by: F.row_number().over(Window.partitionBy("query_id", *by).orderBy(F.desc("score"), "vec_id"))
+    merged = _partial_lists(rows, tile, k, kind).withColumn("rank", best("part")).where(F.col("rank") <= k)
+    found = settled(merged.withColumn("rank", best()).where(F.col("rank") <= k))
+    tile.destroy()
+    return found
+
+
+def _ids(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Ids as numbers, or as strings of one width, which numpy can sort."""
+    return column.to_numpy() if pa.types.is_integer(column.type) else column.to_numpy(zero_copy_only=False).astype(str)
+
+
+def _partial_lists(rows: DataFrame, tile: Broadcast, k: int, kind: str) -> DataFrame:
+    """Each partition's best matches of the tile's queries."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         asked, theirs = tile.value
         part = TaskContext.get().partitionId() // MERGE_PARTITIONS
-        best_id, best_score = np.zeros((len(asked), 0), np.int64), np.zeros((len(asked), 0))
+        best_id, best_score = np.zeros((len(asked), 0), asked.dtype), np.zeros((len(asked), 0))
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK_ROWS):
                 block = batch.slice(at, BLOCK_ROWS)
-                own_id, own = block.column(0).to_numpy(), _matrix(block.column(1), theirs.shape[1])
+                own_id, own = _ids(block.column(0)), _matrix(block.column(1), theirs.shape[1])
                 found = [_best(asked[q : q + BLOCK_QUERIES], theirs[q : q + BLOCK_QUERIES], own_id, own, best_id[q : q + BLOCK_QUERIES], best_score[q : q + BLOCK_QUERIES], k) for q in range(0, len(asked), BLOCK_QUERIES)]
                 if found:
                     best_id, best_score = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -79,7 +91,7 @@ def _tile_matches(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             [pa.array(query), pa.array(best_id[real]), pa.array(best_score[real]), pa.array(np.full(len(query), part, np.int32))], ["query_id", "vec_id", "score", "part"]
         )
 
-    return rows.select("id", "v").mapInArrow(search, "query_id bigint, vec_id bigint, score double, part int")
+    return rows.select("id", "v").mapInArrow(search, f"query_id {kind}, vec_id {kind}, score double, part int")
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -112,7 +124,7 @@ def _best(asked, theirs, own_id, own, best_id, best_score, k):
     row, ids, scores = row[order], ids[order], scores[order]
     rank = np.arange(len(row)) - np.searchsorted(row, np.arange(len(asked)))[row]
     keep = rank < k
-    out_id, out_score = np.zeros((len(asked), k), np.int64), np.full((len(asked), k), -np.inf)
+    out_id, out_score = np.zeros((len(asked), k), ids.dtype), np.full((len(asked), k), -np.inf)
     out_id[row[keep], rank[keep]], out_score[row[keep], rank[keep]] = ids[keep], scores[keep]
     return out_id, out_score
 

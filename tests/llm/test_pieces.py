@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+from jobsift.llm import pieces as module
 from jobsift.llm.pieces import SPACE, Encoder, Pieces, decode_texts, default_model, encode_texts, load_pieces
 
 #: Odd texts: white space, the pieces' own space mark, control characters, several scripts.
@@ -42,3 +43,13 @@ def test_round_trip(spark):
     back = {r.doc_id: r.text for r in decode_texts(coded.drop("text"), pieces).collect()}
     assert [back[i] or "" for i in range(len(TEXTS))] == [t or "" for t in TEXTS]
     assert encode_texts(table.limit(0), pieces).count() == 0
+
+
+def test_memory_stays_bounded_without_spaces(monkeypatch):
+    monkeypatch.setattr(module, "REMEMBERED_CHARS", 5000)
+    encoder = Encoder(load_pieces(default_model()))
+    for n in range(40):
+        text = f"{n}x" * 300
+        ids, at = encoder.encode([text, "", text])
+        assert at[1] == at[2] == len(ids) // 2
+        assert encoder.chars == sum(map(len, encoder.known)) < 5000 + 1300

@@ -42,3 +42,16 @@ def test_few_or_no_rows(spark):
     table = spark.createDataFrame([(0, [1.0]), (3, [2.0])], "vec_id bigint, vector array<double>")
     assert [tuple(r) for r in top_matches(table, F.col("vec_id") % 20 == 0).collect()] == [(0, 1, 3, 2)]
     assert top_matches(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_text_ids(spark):
+    rng = random.Random(3)
+    rows = [(f"page-{i * 7919 % 1000}" + "é" * (i % 5), [float(rng.randint(-2, 2)) for _ in range(4)]) for i in range(90)]
+    table = spark.createDataFrame(rows, "url string, vector array<double>").repartition(4)
+    got = top_matches(table, F.col("url").endswith("é"), 5, key="url", tile_numbers=40)
+    want = []
+    for q, v in rows:
+        if q.endswith("é"):
+            best = sorted((-sum(a * b for a, b in zip(v, w)), i) for i, w in rows if i != q)[:5]
+            want += [(q, n, i, -s) for n, (s, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
