@@ -14,7 +14,7 @@ threshold and never compares all pairs:
    fingerprint sets, so the reported similarity is the pair's true Jaccard value.
 
 Families are connected components of the pairs at or above a threshold, computed by
-iterated min-label propagation with the lineage cut by ``checkpoint()`` each round.
+iterated min-label propagation, each round written to the shared folder.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import flatten
-from jobsift.plans.tables import shared_dir
+from jobsift.plans.tables import shared_dir, stored
 
 SHINGLE_WORDS = 5
 
@@ -83,22 +83,20 @@ def connected_components(edges: DataFrame, src: str = "path_a", dst: str = "path
 
     Each round gives every node the smallest label among itself and its neighbours and
     then jumps each label to its own label's label; rounds repeat until no label changes.
-    The lineage is cut with ``checkpoint()`` (the session's checkpoint folder) every round.
+    Each round's labels are written to the shared folder.
     """
     und = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).union(edges.select(F.col(dst).alias("u"), F.col(src).alias("v")))
-    shared_dir(edges.sparkSession)
-    und = und.distinct().checkpoint()
-    labels = und.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label")).withColumnRenamed("u", "node").checkpoint()
+    und = stored(und.distinct())
+    labels = stored(und.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("label")).withColumnRenamed("u", "node"))
     while True:
         neighbour_min = und.join(labels.withColumnRenamed("node", "v"), "v").groupBy("u").agg(F.min("label").alias("m"))
         stepped = labels.join(neighbour_min.withColumnRenamed("u", "node"), "node").select(
             "node", F.least("label", "m").alias("label"), F.col("label").alias("old")
         )
-        jumped = (
+        jumped = stored(
             stepped.alias("s")
             .join(stepped.select(F.col("node").alias("l"), F.col("label").alias("ll")).alias("j"), F.col("s.label") == F.col("j.l"), "left")
             .select("node", F.least("label", F.coalesce("ll", "label")).alias("label"), "old")
-            .checkpoint()
         )
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("node", "label")

@@ -37,3 +37,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run of one job."""
     return f"{shared_dir(spark)}/jobsift/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The table written to a fresh shared folder and read back: later steps start from there.
+
+    Unlike a checkpoint, the written table carries nothing of its plan along. Loops need that: what the optimizer
+    knows about a checkpointed column grows with every turn, until planning takes longer than the work.
+    """
+    folder = new_work_dir(df.sparkSession, "step")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
