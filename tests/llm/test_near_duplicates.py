@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from jobsift.llm import near_duplicates
 from jobsift.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -62,3 +63,26 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def template_pages(n, words=60):
+    """Pages from one template, each with words of its own; some share where they differ."""
+    rng = random.Random(n)
+    pages = []
+    for i in range(n):
+        page = [f"t{k}" for k in range(words)]
+        for _ in range(rng.choice([1, 2, 2, 3])):
+            page[rng.randrange(words)] = f"own{rng.randrange(10**9)}"
+        pages.append((f"https://pages.example/{i * 7919 % 1000}", " ".join(page)))
+    return pages
+
+
+def test_pages_from_one_template_are_told_apart(spark, monkeypatch):
+    compared = []
+    confirmed = near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    for words, percent in ((60, 85), (200, 88)):
+        docs, before = template_pages(260, words), len(compared)
+        got = near_duplicate_groups(spark.createDataFrame(docs, "url string, text string").repartition(3), key="url", percent=percent).collect()
+        assert sorted(map(tuple, got)) == by_hand(docs, percent)
+        assert sum(compared[before:]) < 260 * 260 / 4
