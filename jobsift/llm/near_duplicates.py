@@ -8,12 +8,8 @@ with members and not with their square. Candidates are confirmed on the full shi
 
 A star alone could miss two members that are alike although neither is like the centre.
 Buckets whose members still fall into different groups are therefore taken up again with
-another centre. Documents that no other could match, for the shingles that only they have, are
-left out of that. What is then still open are mostly pages made from one template: they share
-most shingles, so buckets no longer tell them apart. They are dealt anew by parts of their
-sets. Two alike documents differ in few shingles; if all shingles are dealt into more parts than
-that, the two have at least one part in common. Members of such finer buckets are compared until
-each bucket has one group or no member left.
+other centres, until each has one group or no member left to compare. Documents that no
+other could match, for the shingles that only they have, are left out of that.
 """
 
 from __future__ import annotations
@@ -27,13 +23,11 @@ from pyspark.sql import functions as F
 
 from jobsift.llm import words as W
 from jobsift.llm.chunks import group_starts
-from jobsift.llm.frames import col, free_name, id_type
+from jobsift.llm.frames import col, free_name, id_type, settled
 from jobsift.operators.similarity import connected_components
-from jobsift.plans.tables import load, stored
+from jobsift.plans.tables import load
 
 SHINGLE_WORDS = 5
-#: Open documents are put in classes by how many differences each may add to a pair; these are the greatest of each.
-DIFFERENCES = (*(n / 2 for n in range(13)), 7, 8, 10, 12, 15, 19, 24, 32, 45, 64, 90, 128)
 #: With 32 bands of 5 bins, two documents of similarity 0.85 share no bucket once in 10^8 cases.
 BANDS, BAND_BINS = 32, 5
 
@@ -140,29 +134,26 @@ def near_duplicate_groups(
     kept if no row with an id is in its group. Ids are whole numbers or text. Only id and text are read.
     """
     kind = id_type(docs, key)
-    sketches = stored(_sketches(docs, key, text, shingle_words, bands, band_bins, kind))
+    sketches = settled(_sketches(docs, key, text, shingle_words, bands, band_bins, kind))
     # Copies of one shingle set count once from here on.
-    sets = stored(sketches.where("n_shingles > 0 and id is not null").groupBy("digest_a", "digest_b").agg(F.min("id").alias("node"), F.min("buckets").alias("buckets")))
+    sets = settled(sketches.where("n_shingles > 0 and id is not null").groupBy("digest_a", "digest_b").agg(F.min("id").alias("node"), F.min("buckets").alias("buckets")))
     members = sets.select("node", F.explode("buckets").alias("bucket")).distinct()
     crowded = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    open_ = stored(members.join(crowded, "bucket"))
+    open_ = settled(members.join(crowded, "bucket"))
     texts = docs.select(col(key).cast(kind).alias("id"), col(text).alias("text"))
-    shingles = stored(_full_sets(texts.join(open_.select(F.col("node").alias("id")).distinct(), "id", "left_semi"), shingle_words, kind))
+    shingles = settled(_full_sets(texts.join(open_.select(F.col("node").alias("id")).distinct(), "id", "left_semi"), shingle_words, kind))
 
     labels = sets.select("node", F.col("node").alias("component"))
     turn = 0
-    while not (placed := stored(_undecided(open_, labels, turn))).isEmpty():
-        links = stored(_confirmed(_star_pairs(placed), shingles, percent).select("group_a", "group_b").distinct())
+    while not (placed := settled(_undecided(open_, labels, turn))).isEmpty():
+        links = settled(_confirmed(_star_pairs(placed), shingles, percent).select("group_a", "group_b").distinct())
         if not links.isEmpty():
             joined = connected_components(links, "group_a", "group_b").select(F.col("node").alias("component"), F.col("component").alias("joined"))
-            labels = stored(labels.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component")))
+            labels = settled(labels.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component")))
         open_ = placed.where("not is_centre").drop("component", "is_centre")
         if turn == 0:
             reach = _reach(_undecided(open_, labels, turn), shingles, percent)
-            open_ = stored(open_.select("bucket", "node").join(reach, "node").join(sets.select("node", "buckets"), "node").withColumn("side", F.lit(0)))
-        if turn == 1:
-            left = stored(_undecided(open_, labels, turn).select("node").distinct())
-            open_ = stored(_finer_buckets(left.join(sets.select("node", "buckets"), "node"), _reach(left, shingles, percent), shingles, percent, kind))
+            open_ = settled(open_.select("bucket", "node").join(reach, "node").join(sets.select("node", "buckets"), "node"))
         turn += 1
     out = sketches.join(sets.join(labels, "node").select("digest_a", "digest_b", "component"), ["digest_a", "digest_b"], "left")
     component = F.coalesce("component", "id")
@@ -185,93 +176,34 @@ def _reach(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     return facts.select(F.col("id").alias("node"), "size", reach.alias("reach"), "own")
 
 
-def _common_shingles(nodes: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Each document's shingles that another of the given documents has as well."""
-    sets = shingles.join(nodes.select(F.col("node").alias("id")), "id", "left_semi")
-    single = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
-    own = single.groupBy("id").agg(F.collect_list("shingle").alias("own_shingles"))
-    rest = F.when(F.col("own_shingles").isNull(), F.col("shingles")).otherwise(F.array_except("shingles", "own_shingles"))
-    return sets.join(own, "id", "left").select(F.col("id").alias("node"), rest.alias("shared"))
-
-
-def _finer_buckets(nodes: DataFrame, reach: DataFrame, shingles: DataFrame, percent: int, kind: str) -> DataFrame:
-    """Buckets of which any two alike documents share one, while most others share none.
-
-    Alike documents differ in at most (100 - percent) / (100 + percent) of their sizes' sum. What
-    a document's own shingles leave of its share puts it in a class. For each two classes the common shingles are dealt into one part more
-    than such documents can differ in; a part is a bucket by its content. `side` keeps members of
-    one class apart where they are there to meet the other.
-    """
-    spare = F.col("size") * (100 - percent) / (100 + percent) - F.col("own") - 1e-6
-    bounds = F.array(*(F.lit(float(d)) for d in DIFFERENCES))
-    level = F.size(F.filter(bounds, lambda b: b < spare))
-    rows = stored(nodes.join(reach, "node").join(_common_shingles(nodes, shingles), "node").withColumn("level", level))
-    levels = sorted(r.level for r in rows.select("level").distinct().collect())
-    # Documents that can differ in more than the greatest bound stay in their first buckets.
-    most = len(DIFFERENCES)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, bucket, side = [], [], []
-            first = batch.column(1).to_pylist()
-            for n, (own_level, shared) in enumerate(zip(batch.column(3).to_pylist(), batch.column(2), strict=True)):
-                tokens = W.mix(shared.values.to_numpy().view(np.uint64))
-                by_band = np.array(first[n], np.int64).view(np.uint64)
-                for level in levels:
-                    low, high = min(level, own_level), max(level, own_level)
-                    seed = np.uint64(low * 1000 + high)
-                    if high == most:
-                        found = W.mix(by_band + seed)
-                    else:
-                        parts = int(DIFFERENCES[low] + DIFFERENCES[high]) + 1
-                        place = (tokens % np.uint64(parts)).astype(np.int64)
-                        halves = [np.bincount(place, weights=(tokens >> np.uint64(shift)) & np.uint64(0xFFFFFFFF), minlength=parts) for shift in (0, 32)]
-                        low_half, high_half = (h.astype(np.uint64) for h in halves)
-                        found = W.mix(W.mix(low_half + seed) + high_half * np.uint64(31) + np.arange(parts, dtype=np.uint64))
-                        if not (full := np.bincount(place, minlength=parts) > 0).all():  # an empty part says nothing: the first buckets count
-                            found = np.concatenate((found[full], W.mix(by_band + seed)))
-                    row.append(np.full(len(found), n))
-                    bucket.append(found)
-                    side.append(np.full(len(found), 0 if low == high else 1 if own_level == low else 2, np.int32))
-            where = np.concatenate(row) if row else np.zeros(0, np.int64)
-            buckets = np.concatenate(bucket).view(np.int64) if bucket else np.zeros(0, np.int64)
-            sides = np.concatenate(side) if side else np.zeros(0, np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(where)), pa.array(buckets), pa.array(sides)], ["node", "bucket", "side"])
-
-    dealt = rows.select("node", "buckets", "shared", "level").mapInArrow(deal, f"node {kind}, bucket bigint, side int").distinct()
-    crowded = dealt.groupBy("bucket").count().where("count > 1").select("bucket")
-    return dealt.join(crowded, "bucket").join(reach, "node").select("bucket", "node", "size", "reach", "own", F.array("bucket").alias("buckets"), "side")
-
-
 def _undecided(members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
     """Members of buckets that still hold several groups, and whether each is a centre this time.
 
     The first centre of a bucket is its smallest id, so that most buckets of a group share it;
     the second is the document with the fewest shingles of its own, the likely origin of the
-    copies. Finer buckets get two such centres as well. Members outside the last centre's group
-    are then centres themselves, which decides every bucket.
+    copies. Members outside that document's group are then centres themselves, which decides
+    every bucket.
     """
     if "reach" not in members.columns:
-        members = members.selectExpr("bucket", "node", "0 size", "0 reach", "0 own", "array(bucket) buckets", "0 side")
+        members = members.selectExpr("bucket", "node", "0 size", "0 reach", "0 own", "array(bucket) buckets")
     smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
     placed = members.join(smallest, "bucket").where("reach >= smallest").drop("smallest").join(labels, "node")
     buckets = placed.groupBy("bucket").agg(
-        F.min(F.struct("own", "node", "component")).alias("centre"), F.min("component").alias("least"), F.max("component").alias("most"), F.min("side").alias("low"), F.max("side").alias("high")
+        F.min(F.struct("own", "node", "component")).alias("centre"), F.min("component").alias("least"), F.max("component").alias("most")
     )
-    outside = F.col("component") != F.col("centre.component") if turn > 3 else F.lit(False)
+    outside = F.col("component") != F.col("centre.component") if turn > 1 else F.lit(False)
     is_centre = (F.col("node") == F.col("centre.node")) | outside
-    return placed.join(buckets.where("least < most and (high = 0 or low < high)"), "bucket").select(*placed.columns, is_centre.alias("is_centre"))
+    return placed.join(buckets.where("least < most"), "bucket").select(*placed.columns, is_centre.alias("is_centre"))
 
 
 def _star_pairs(placed: DataFrame) -> DataFrame:
     """Each centre with the members of its bucket that are in another group, once for all buckets."""
-    facing = F.when(F.col("side") == 0, 0).otherwise(3 - F.col("side")).alias("side")
-    centres = placed.where("is_centre").select("bucket", facing, *(F.col(c).alias(x) for c, x in (("node", "a"), ("component", "group_a"), ("size", "size_a"), ("reach", "reach_a"), ("buckets", "buckets_a"))))
-    others = placed.selectExpr("bucket", "side", "node b", "component group_b", "size size_b", "reach reach_b", "buckets buckets_b", "is_centre")
+    centres = placed.where("is_centre").selectExpr("bucket", "node a", "component group_a", "size size_a", "reach reach_a", "buckets buckets_a")
+    others = placed.selectExpr("bucket", "node b", "component group_b", "size size_b", "reach reach_b", "buckets buckets_b", "is_centre")
     possible = (F.col("size_a") <= F.col("reach_b")) & (F.col("size_b") <= F.col("reach_a"))
     once = (F.col("a") < F.col("b")) | ~F.col("is_centre")
     first_shared = F.array_intersect("buckets_a", "buckets_b")[0] == F.col("bucket")
-    return centres.join(others, ["bucket", "side"]).where((F.col("group_a") != F.col("group_b")) & possible & once & first_shared).select("a", "b", "group_a", "group_b").distinct()
+    return centres.join(others, "bucket").where((F.col("group_a") != F.col("group_b")) & possible & once & first_shared).select("a", "b", "group_a", "group_b").distinct()
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
