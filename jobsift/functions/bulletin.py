@@ -189,6 +189,15 @@ POSTING_RULES: dict[str, Rule] = {
     "application_location": Rule(application_location),
 }
 
+# The same fields as bulletins of the classic layout alone state them, without the portal patterns.
+CLASSIC_LAYOUT_RULES: dict[str, Rule] = {
+    **POSTING_RULES,
+    "classcode": Rule(lambda flat: first_capture(flat, CLASSCODE)),
+    "start_date": Rule(lambda flat: two_digit_year_date(first_capture(flat, START_DATE))),
+    "end_date": Rule(lambda flat: F.try_to_date(first_capture(flat, END_DATE), "MMMM d, yyyy")),
+    "notes": Rule(lambda flat: trimmed_capture(flat, NOTES)),
+}
+
 # A thirteen-rule set under short extractor names: pay as one struct, dates as startdate and
 # enddate, requirement and application_loc; the default of apply_extractors.
 CLASSIC_EXTRACTORS: dict[str, Rule] = {

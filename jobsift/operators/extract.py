@@ -42,14 +42,15 @@ def apply_extractors(
     return df.withColumns(added).drop(_FLAT)
 
 
-def extract_postings(df: DataFrame, text: str = "value", keep_text: bool = False) -> DataFrame:
+def extract_postings(df: DataFrame, text: str = "value", keep_text: bool = False, rules: Mapping[str, Rule] = POSTING_RULES) -> DataFrame:
     """Derive the 16 posting fields from each text; every input row gives exactly one row.
 
     Input columns other than ``text`` are kept in front (``text`` too when ``keep_text``),
-    followed by the posting fields in declaration order.
+    followed by the posting fields in declaration order. ``rules`` names the same fields as
+    ``POSTING_RULES``.
     """
     keep = [c for c in df.columns if keep_text or c != text]
-    withs = apply_extractors(df, POSTING_RULES, text)
+    withs = apply_extractors(df, rules, text)
     withs = withs.withColumnRenamed("salary", _SALARY)
     fields = [
         F.col(f"{_SALARY}.{name}").alias(name) if name in ("salary_start", "salary_end") else F.col(name)

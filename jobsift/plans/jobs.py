@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobsift.functions.bulletin import CLASSIC_LAYOUT_RULES
 from jobsift.functions.times import utc_date
-from jobsift.operators import audit, feeds, history, linkage, media, quality, reports, search, similarity, sketches, titles
+from jobsift.operators import audit, details, feeds, history, linkage, media, quality, reports, search, similarity, sketches, titles
 from jobsift.operators.extract import apply_extractors as _apply_extractors
 from jobsift.operators.extract import extract_field, extract_postings as _extract_postings
 from jobsift.operators.grouping import spread
-from jobsift.operators.listings import current_postings, distinct_listings, edited_report, latest_listing
+from jobsift.operators.listings import current_postings, distinct_listings, earliest_listing, edited_report, latest_listing
 from jobsift.operators.predict import predict_job_type as _predict_job_type
+from jobsift.plans.gate import publish_sound_months
 from jobsift.plans.keyed import posting_records, read_table, upsert_postings_by_path as _upsert
+from jobsift.plans.pay_summary import PaySummary
 from jobsift.plans.publish import publish_partitioned_by_year, read_partitioned_by_year
-from jobsift.plans.tables import load, new_work_dir, shared_dir
+from jobsift.plans.reprocess import publish_by_rules, reprocess
+from jobsift.plans.tables import load, new_work_dir, shared_dir, stored
 from jobsift.plans.versions import VersionedTable, version_sizes
 from jobsift.plans.warehouse import load_warehouse, query_warehouse
 from jobsift.sources import postings as feeds_parser
@@ -419,9 +423,9 @@ def monthly_batches(spark: SparkSession, records: DataFrame) -> list[tuple[dt.da
     """Records by the UTC month of their ``modification_time``, oldest first, each month read from its own folder."""
     folder = new_work_dir(spark, "monthly-records")
     records.withColumn("month", F.trunc(utc_date(F.col("modification_time")), "month")).write.partitionBy("month").parquet(folder)
-    stored = spark.read.schema(T.StructType([*records.schema.fields, T.StructField("month", T.DateType())])).parquet(folder)
-    months = [row.month for row in stored.select("month").distinct().orderBy("month").collect()]
-    return [(month, stored.where(F.col("month") == F.lit(month)).drop("month")) for month in months]
+    written = spark.read.schema(T.StructType([*records.schema.fields, T.StructField("month", T.DateType())])).parquet(folder)
+    months = [row.month for row in written.select("month").distinct().orderBy("month").collect()]
+    return [(month, written.where(F.col("month") == F.lit(month)).drop("month")) for month in months]
 
 
 def expire_published_versions(spark: SparkSession, tables_dir: str, keep: int = 12) -> DataFrame:
@@ -433,6 +437,36 @@ def expire_published_versions(spark: SparkSession, tables_dir: str, keep: int =
     return version_sizes(table)
 
 
+def pay_summary_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay figures of each class code, kept current month by month from that month's new and rewritten bulletins."""
+    summary = PaySummary(spark, new_work_dir(spark, "pay-summary"))
+    for month, records in monthly_batches(spark, posting_records(bulletins(spark, tables_dir))):
+        summary.apply(records, month)
+    return summary.read()
+
+
+def gate_monthly_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all months but those whose bulletins suddenly lack fields; returns how each month was judged."""
+    records = earliest_listing(posting_records(bulletins(spark, tables_dir)))
+    return publish_sound_months(records, new_work_dir(spark, "gated-postings"))
+
+
+def reprocess_after_rule_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish postings by the rules of the classic layout, then read them again by all rules; returns the changed fields."""
+    root = new_work_dir(spark, "reprocessed-postings")
+    listings = bulletins(spark, tables_dir)
+    publish_by_rules(listings, root, CLASSIC_LAYOUT_RULES)
+    return reprocess(listings, root)
+
+
+def publish_bulletin_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pay range, exam weight and filing period of the current bulletins, published as one table per kind."""
+    root = new_work_dir(spark, "bulletin-details")
+    found = details.find_details(latest_listing(bulletins(spark, tables_dir)))
+    details.write_details(stored(found), root)
+    return details.read_details(spark, root)
+
+
 def load_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the postings of all sources into a fresh warehouse, and query its four tables together."""
     root = new_work_dir(spark, "warehouse")
