@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobsift.functions.bulletin import CLASSIC_LAYOUT_RULES
+from jobsift.functions.bulletin import CLASSIC_LAYOUT_RULES, title
 from jobsift.functions.times import utc_date
 from jobsift.operators import audit, details, feeds, history, linkage, media, quality, reports, search, similarity, sketches, titles
 from jobsift.operators.extract import apply_extractors as _apply_extractors
 from jobsift.operators.extract import extract_field, extract_postings as _extract_postings
+from jobsift.operators.field_rules import apply_rules, learn_rules, read_rules
 from jobsift.operators.grouping import spread
 from jobsift.operators.listings import current_postings, distinct_listings, earliest_listing, edited_report, latest_listing
 from jobsift.operators.predict import predict_job_type as _predict_job_type
+from jobsift.operators.quality import PORTAL_FIRST_LINE
 from jobsift.plans.gate import publish_sound_months
 from jobsift.plans.keyed import posting_records, read_table, upsert_postings_by_path as _upsert
 from jobsift.plans.pay_summary import PaySummary
@@ -37,6 +39,7 @@ OPEN_ON = dt.date(2020, 6, 15)
 PAY_DATES = tuple(dt.date(2015 + n // 12, n % 12 + 1, 1) for n in range(121))
 NEAR_DUPLICATE_THRESHOLD = 0.8
 FAMILY_THRESHOLD = 0.8
+LEARNED_FIELDS = ("classcode", "start_date", "end_date", "salary_start", "salary_end")
 SEARCH_REQUESTS = ("electrical inspector", "night shift overtime", "animal care license")
 
 
@@ -89,6 +92,18 @@ extract_job_type = _field("job_type")
 extract_school_type = _field("school_type")
 
 
+def learn_field_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class code, dates and pay of portal bulletins, read by rules learned from other bulletins of this layout.
+
+    Bulletins with an odd length are the examples, whose values are known; the others are read.
+    """
+    layout = latest_listing(bulletins(spark, tables_dir)).where(title(F.col("value")) == PORTAL_FIRST_LINE)
+    is_example = F.col("length") % 2 == 1
+    folder = new_work_dir(spark, "field-rules")
+    learn_rules(_extract_postings(layout.where(is_example), keep_text=True), LEARNED_FIELDS).coalesce(1).write.parquet(folder)
+    return apply_rules(layout.where(~is_example), read_rules(spark, folder), LEARNED_FIELDS)
+
+
 # ---------------------------------------------------------------- listings
 
 

@@ -13,6 +13,7 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobsift.plans.keyed import keep_per_key
 from jobsift.plans.publish import _fs, _read_text, _replace
@@ -36,6 +37,7 @@ class VersionedTable:
             name, folders = entry.split("=")
             self.versions[name] = folders.split(",")
         self._written: set[str] = set()
+        self._schema: StructType | None = None
 
     def _save(self) -> None:
         _replace(self.spark, f"{self.root}/_VERSIONS", ";".join(f"{name}={','.join(folders)}" for name, folders in self.versions.items()))
@@ -43,12 +45,19 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> str:
         folder = f"rows-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}")
+        self._schema = rows.schema
         self._written.add(folder)
         return folder
 
+    def _stored(self, folders: list[str]) -> DataFrame:
+        """All rows of some folders. The columns are looked up in the files once, not at each read, which costs a Spark job."""
+        paths = [f"{self.root}/{f}" for f in folders]
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(*paths).schema
+        return self.spark.read.schema(self._schema).parquet(*paths)
+
     def _rows(self, folders: list[str]) -> DataFrame:
-        rows = self.spark.read.parquet(*(f"{self.root}/{f}" for f in folders))
-        return keep_per_key(rows, self.key, [F.col(self.order)], latest=True)
+        return keep_per_key(self._stored(folders), self.key, [F.col(self.order)], latest=True)
 
     def apply(self, batch: DataFrame, version: str) -> None:
         """Add the rows of a batch as a new version; the newest row of each key counts.
@@ -75,8 +84,7 @@ class VersionedTable:
 
         If the version was merged into one folder, rows of the batch that lost to stored ones are gone.
         """
-        last = self.versions[version][-1]
-        return self.spark.read.parquet(f"{self.root}/{last}").where(F.col("version") == version)
+        return self._stored(self.versions[version][-1:]).where(F.col("version") == version)
 
     def expire(self, keep: int) -> list[str]:
         """Drop all but the newest ``keep`` versions and the folders that only they need; returns the removed folders."""

@@ -136,7 +136,8 @@ def test_pay_summary_takes_back_what_is_replaced(spark):
     assert PaySummary(spark, new_work_dir(spark, "pay-test")).read().isEmpty()
 
 
-def test_pay_summary_equals_a_full_count_after_every_month(spark, where):
+def test_pay_summary_equals_a_full_count_after_every_month(spark, data_dir):
+    where = os.path.join(data_dir, "sf0.001")
     rows = sorted(jobs.posting_records(jobs.bulletins(spark, where)).collect(), key=lambda r: r.modification_time)
     table, want = {}, {}
     for month in sorted({_month(r.modification_time) for r in rows}):
