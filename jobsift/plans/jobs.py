@@ -434,29 +434,29 @@ def upsert_postings_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, root)
 
 
-def monthly_batches(spark: SparkSession, records: DataFrame) -> list[tuple[dt.date, DataFrame]]:
-    """Records by the UTC month of their ``modification_time``, oldest first, each month read from its own folder."""
-    folder = new_work_dir(spark, "monthly-records")
-    records.withColumn("month", F.trunc(utc_date(F.col("modification_time")), "month")).write.partitionBy("month").parquet(folder)
-    written = spark.read.schema(T.StructType([*records.schema.fields, T.StructField("month", T.DateType())])).parquet(folder)
-    months = [row.month for row in written.select("month").distinct().orderBy("month").collect()]
-    return [(month, written.where(F.col("month") == F.lit(month)).drop("month")) for month in months]
+def batches_by(spark: SparkSession, records: DataFrame, unit: str) -> list[tuple[dt.date, DataFrame]]:
+    """Records by the UTC ``unit`` (month or year) of their ``modification_time``, oldest first, each read from its own folder."""
+    folder = new_work_dir(spark, "dated-records")
+    records.withColumn("since", F.trunc(utc_date(F.col("modification_time")), unit)).write.partitionBy("since").parquet(folder)
+    written = spark.read.schema(T.StructType([*records.schema.fields, T.StructField("since", T.DateType())])).parquet(folder)
+    dates = [row.since for row in written.select("since").distinct().orderBy("since").collect()]
+    return [(date, written.where(F.col("since") == F.lit(date)).drop("since")) for date in dates]
 
 
 def expire_published_versions(spark: SparkSession, tables_dir: str, keep: int = 12) -> DataFrame:
     """Apply all listings month by month to a table with versions, remove old versions, and measure those that are kept."""
     table = VersionedTable(spark, new_work_dir(spark, "postings-versions"), ["path"], "modification_time")
-    for month, records in monthly_batches(spark, posting_records(bulletins(spark, tables_dir))):
+    for month, records in batches_by(spark, posting_records(bulletins(spark, tables_dir)), "month"):
         table.apply(records, str(month))
     table.expire(keep)
     return version_sizes(table)
 
 
 def pay_summary_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pay figures of each class code, kept current month by month from that month's new and rewritten bulletins."""
+    """Pay figures of each class code after each month, from that month's new and rewritten bulletins; delivered year by year."""
     summary = PaySummary(spark, new_work_dir(spark, "pay-summary"))
-    for month, records in monthly_batches(spark, posting_records(bulletins(spark, tables_dir))):
-        summary.apply(records, month)
+    for year, records in batches_by(spark, posting_records(bulletins(spark, tables_dir)), "year"):
+        summary.apply(records, str(year))
     return summary.read()
 
 

@@ -1,21 +1,22 @@
 """Pay figures per class code that are kept current from changes alone.
 
-Each batch adds what its records bring and takes back what they replace. A least or greatest value
+Each month adds what its records bring and takes back what they replace. A least or greatest value
 can't be taken back from a single figure, so the summary also keeps how many postings of a class offer
-each pay range. A batch reads these counts for the classes that it touches, and never an earlier listing.
+each pay range. New months read these counts for the classes that they touch, and never an earlier listing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobsift.functions.times import utc_date
 from jobsift.plans.keyed import keep_per_key
+from jobsift.plans.tables import stored
 from jobsift.plans.versions import VersionedTable
 
 OFFER = ["classcode", "salary_start", "salary_end"]
+OFFER_TYPE = "struct<classcode:string,salary_start:double,salary_end:double>"
 FIGURES = (
     "batch_month date, classcode string, postings bigint, with_salary bigint, "
     "min_salary_start double, max_salary_end double, avg_salary_start double"
@@ -23,10 +24,11 @@ FIGURES = (
 
 
 class PaySummary:
-    """Three tables under ``root``: the offer of each path, postings per offer, and figures per batch and class.
+    """Three tables under ``root``: the offer of each path, postings per offer, and figures per month and class.
 
-    Batches are applied in order, one at a time. A batch that has been applied changes nothing when
-    it is repeated; one that was interrupted goes on where it stopped.
+    Deliveries hold the records of one or more whole months and are applied one at a time, oldest
+    first; so a backlog needs few Spark jobs. A repeated delivery changes nothing, and one that was
+    interrupted is applied again: the offers are written last and tell that it is complete.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -35,50 +37,51 @@ class PaySummary:
         self.counts = VersionedTable(spark, f"{self.root}/counts", OFFER, "batch_month")
         self.figures = VersionedTable(spark, f"{self.root}/figures", ["batch_month", "classcode"], "batch_month")
 
-    def apply(self, records: DataFrame, month: dt.date) -> None:
-        """Apply one batch: posting records with path, modification_time, class code and pay.
+    def apply(self, records: DataFrame, delivery: str) -> None:
+        """Apply posting records with path, modification_time, class code and pay.
 
-        Of several records of a path the newest counts, and none that is as old as the stored one or older.
+        Of several records of a path in a month the newest counts, and none that is as old as the stored one or older.
         """
-        batch = str(month)
-        if batch in self.figures.versions:
+        if delivery in self.offers.versions:
             return
-        if batch not in self.offers.versions:
-            self.offers.apply(self._with_replaced(records), batch)
+        steps = stored(self._steps(records))
         now = F.struct(*OFFER, F.lit(1).alias("n"))
         replaced = F.struct(*[F.col(f"replaced.{c}").alias(c) for c in OFFER], F.lit(-1).alias("n"))
-        moves = self.offers.brought(batch).select(F.explode(F.array(now, replaced)).alias("move")).select("move.*")
-        changes = moves.where(F.col("classcode").isNotNull()).groupBy(*OFFER).agg(F.sum("n").alias("n"))
-        if batch not in self.counts.versions:
-            self.counts.apply(self._added_up(changes).withColumn("batch_month", F.lit(month)), batch)
-        touched = self.counts.brought(batch).select("classcode").distinct()
-        figures = self._figures(self.counts.read(batch).join(touched, "classcode", "left_semi"))
-        self.figures.apply(figures.withColumn("batch_month", F.lit(month)), batch)
-
-    def _with_replaced(self, records: DataFrame) -> DataFrame:
-        """The newest record of each path, with the stored offer that it replaces."""
-        newest = keep_per_key(records.select("path", "modification_time", *OFFER), ["path"], [F.col("modification_time")], latest=True)
-        if not self.offers.versions:
-            return newest.withColumn("replaced", F.lit(None).cast("struct<classcode:string,salary_start:double,salary_end:double>"))
-        known = self.offers.read(next(reversed(self.offers.versions))).join(newest.select("path"), "path", "left_semi")
-        known = known.select("path", F.col("modification_time").alias("stored_time"), F.struct(*OFFER).alias("replaced"))
-        newer = F.col("stored_time").isNull() | (F.col("modification_time") > F.col("stored_time"))
-        return newest.join(known, "path", "left").where(newer).drop("stored_time")
-
-    def _added_up(self, changes: DataFrame) -> DataFrame:
-        """Postings per offer after the batch, for the offers that it changes."""
-        if not self.counts.versions:
-            return changes
-        before = self.counts.read(next(reversed(self.counts.versions))).select(*OFFER, "n")
-        same = [F.col(f"before.{c}").eqNullSafe(F.col(f"changes.{c}")) for c in OFFER]
-        both = changes.alias("changes").join(before.alias("before"), same, "left")
-        return both.select("changes.classcode", "changes.salary_start", "changes.salary_end", (F.col("changes.n") + F.coalesce("before.n", F.lit(0))).alias("n"))
+        moves = steps.select("batch_month", F.explode(F.array(now, replaced)).alias("move")).select("batch_month", "move.*")
+        changes = moves.where(F.col("classcode").isNotNull()).groupBy("batch_month", *OFFER).agg(F.sum("n").alias("n"))
+
+        touched = changes.select("classcode", F.col("batch_month").alias("month")).distinct()
+        counts = changes
+        earlier = [version for version in self.counts.versions if version != delivery]
+        if earlier:
+            before = self.counts.read(earlier[-1]).join(touched, "classcode", "left_semi")
+            counts = counts.unionByName(before.select("batch_month", *OFFER, "n"))
+        self.figures.apply(self._figures(counts, touched), delivery)
+        after = counts.groupBy(*OFFER).agg(F.max("batch_month").alias("batch_month"), F.sum("n").alias("n"))
+        self.counts.apply(after, delivery)
+        self.offers.apply(steps.select("path", "modification_time", *OFFER), delivery)
+
+    def _steps(self, records: DataFrame) -> DataFrame:
+        """The newest record per path and month, with the offer that it replaces."""
+        dated = records.select("path", "modification_time", *OFFER).withColumn("batch_month", F.trunc(utc_date(F.col("modification_time")), "month"))
+        newest = keep_per_key(dated, ["path", "batch_month"], [F.col("modification_time")], latest=True)
+        stored_offer = F.lit(None).cast(OFFER_TYPE)
+        if self.offers.versions:
+            known = self.offers.read(next(reversed(self.offers.versions))).join(newest.select("path"), "path", "left_semi")
+            known = known.select("path", F.col("modification_time").alias("stored_time"), F.struct(*OFFER).alias("stored_offer"))
+            newest = newest.join(known, "path", "left").where(F.col("stored_time").isNull() | (F.col("modification_time") > F.col("stored_time")))
+            stored_offer = F.col("stored_offer")
+        previous = F.lag(F.struct(*OFFER)).over(Window.partitionBy("path").orderBy("batch_month"))
+        return newest.select("path", "modification_time", "batch_month", *OFFER, F.coalesce(previous, stored_offer).alias("replaced"))
 
     @staticmethod
-    def _figures(counts: DataFrame) -> DataFrame:
+    def _figures(counts: DataFrame, touched: DataFrame) -> DataFrame:
+        """Figures of each touched class right after each month that touches it, from all counts up to then."""
+        known = counts.join(touched, "classcode").where(F.col("batch_month") <= F.col("month"))
+        offers = known.groupBy(F.col("month").alias("batch_month"), *OFFER).agg(F.sum("n").alias("n"))
         offered = F.col("n") > 0
         with_salary = F.sum(F.when(F.col("salary_start").isNotNull(), F.col("n")).otherwise(0))
-        return counts.groupBy("classcode").agg(
+        return offers.groupBy("batch_month", "classcode").agg(
             F.sum("n").alias("postings"),
             with_salary.alias("with_salary"),
             F.min(F.when(offered, F.col("salary_start"))).alias("min_salary_start"),
@@ -87,7 +90,8 @@ class PaySummary:
         )
 
     def read(self) -> DataFrame:
-        """One row per batch and class code that it touched, with the figures right after it."""
+        """One row per month and class code that it touched, with the figures right after it."""
+        columns = self.spark.createDataFrame([], FIGURES)
         if not self.figures.versions:
-            return self.spark.createDataFrame([], FIGURES)
-        return self.figures.read(next(reversed(self.figures.versions))).select(*self.spark.createDataFrame([], FIGURES).columns)
+            return columns
+        return self.figures.read(next(reversed(self.figures.versions))).select(*columns.columns)

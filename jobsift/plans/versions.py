@@ -79,13 +79,6 @@ class VersionedTable:
         """The whole table as it was in a version."""
         return self._rows(self.versions[version])
 
-    def brought(self, version: str) -> DataFrame:
-        """The rows of the batch that made a version, without reading what earlier batches wrote.
-
-        If the version was merged into one folder, rows of the batch that lost to stored ones are gone.
-        """
-        return self._stored(self.versions[version][-1:]).where(F.col("version") == version)
-
     def expire(self, keep: int) -> list[str]:
         """Drop all but the newest ``keep`` versions and the folders that only they need; returns the removed folders."""
         self.versions = dict(list(self.versions.items())[-keep:])

@@ -122,22 +122,23 @@ def test_pay_summary_takes_back_what_is_replaced(spark):
     first = batch(("a", day(1, 1), "1", 10.0, 20.0), ("b", day(1, 2), "1", 30.0, 90.0), ("b", day(1, 1), "2", 1.0, 1.0), ("c", day(1, 1), None, 5.0, 6.0))
     second = batch(("b", day(2, 1), "2", 30.0, 90.0), ("a", day(1, 1), "7", 0.0, 0.0), ("d", day(2, 1), "1", None, None))
     third = batch(("b", day(3, 1), None, None, None), ("a", day(3, 1), "1", 10.0, 20.0))
-    root = new_work_dir(spark, "pay-test")
-    for month, rows in zip(months, (first, second, third)):
-        PaySummary(spark, root).apply(rows, month)
-        PaySummary(spark, root).apply(rows, month)
-    assert sorted(tuple(r) for r in PaySummary(spark, root).read().collect()) == [
+    want = [
         (months[0], "1", 2, 2, 10.0, 90.0, 20.0),
         (months[1], "1", 2, 1, 10.0, 20.0, 10.0),
         (months[1], "2", 1, 1, 30.0, 90.0, 30.0),
         (months[2], "1", 2, 1, 10.0, 20.0, 10.0),
         (months[2], "2", 0, 0, None, None, None),
     ]
+    for deliveries in ([first, second, third], [first, second.union(third)]):
+        root = new_work_dir(spark, "pay-test")
+        for n, rows in enumerate(deliveries):
+            PaySummary(spark, root).apply(rows, str(n))
+            PaySummary(spark, root).apply(rows, str(n))
+        assert sorted(tuple(r) for r in PaySummary(spark, root).read().collect()) == want
     assert PaySummary(spark, new_work_dir(spark, "pay-test")).read().isEmpty()
 
 
-def test_pay_summary_equals_a_full_count_after_every_month(spark, data_dir):
-    where = os.path.join(data_dir, "sf0.001")
+def test_pay_summary_equals_a_full_count_after_every_month(spark, where):
     rows = sorted(jobs.posting_records(jobs.bulletins(spark, where)).collect(), key=lambda r: r.modification_time)
     table, want = {}, {}
     for month in sorted({_month(r.modification_time) for r in rows}):
