@@ -335,9 +335,11 @@ def read_json_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds_parser.parse_json_postings(load(spark, tables_dir, "json_posting_files"))
 
 
-def read_csv_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Posting records of every CSV posting file with a header; headerless files give none."""
-    return feeds_parser.parse_csv_postings(load(spark, tables_dir, "csv_posting_files"))
+def read_csv_postings(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Posting records of every CSV posting file with a header; paths of the others go to the folder ``quarantine`` (default: a fresh one)."""
+    files = load(spark, tables_dir, "csv_posting_files")
+    feeds_parser.csv_quarantine(files).write.parquet(quarantine or new_work_dir(spark, "headerless-csv"))
+    return feeds_parser.parse_csv_postings(files)
 
 
 def repair_feed_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,11 +365,16 @@ def quarantine_corrupt_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("path", "modification_time", "chars", "reason")
 
 
-def quarantine_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """CSV files without a header and records that do not fit theirs, written to a quarantine folder with the reason."""
-    out = new_work_dir(spark, "csv-quarantine")
-    feeds_parser.csv_problems(load(spark, tables_dir, "csv_posting_files")).write.parquet(out)
-    return spark.read.parquet(out)
+def quarantine_csv_records(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Publish the CSV records that fit their header, and set aside the others and headerless files with the reason.
+
+    They are written to ``postings`` and ``quarantine`` under ``out`` (default: a fresh folder); returns the quarantine.
+    """
+    root = out or new_work_dir(spark, "csv-routing")
+    files = load(spark, tables_dir, "csv_posting_files")
+    feeds_parser.csv_problems(files).write.parquet(f"{root}/quarantine")
+    feeds_parser.parse_csv_postings(files, only_fitting=True).write.parquet(f"{root}/postings")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def json_key_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -384,7 +391,7 @@ def field_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source (text, json, csv) and posting field: records and how many carry a value."""
     text = _extract_postings(bulletins(spark, tables_dir).select("path", "modification_time", "value"))
     js = read_json_postings(spark, tables_dir)
-    cs = read_csv_postings(spark, tables_dir)
+    cs = feeds_parser.parse_csv_postings(load(spark, tables_dir, "csv_posting_files"))
     return feeds.fill_rates(text, "text").unionByName(feeds.fill_rates(js, "json")).unionByName(feeds.fill_rates(cs, "csv"))
 
 

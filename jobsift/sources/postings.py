@@ -248,13 +248,17 @@ def _typed_cell(name: str, dtype: T.DataType) -> Column:
     return cell.alias(name)
 
 
-def parse_csv_postings(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("path",), with_record_no: bool = False) -> DataFrame:
+def parse_csv_postings(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("path",), with_record_no: bool = False, only_fitting: bool = False) -> DataFrame:
     """Posting records from CSV bodies with a header; headerless files give no rows.
 
+    With ``only_fitting``, records with more or fewer cells than their header are left out.
+
     Doubles need a plain decimal number (no commas), dates a cell beginning with a valid
     ``yyyy-MM-dd``; an empty cell is NULL; other strings are the cell text unchanged.
     """
     cells = csv_cells(df, body, keep).where(F.col("has_header"))
+    if only_fitting:
+        cells = cells.where(F.col("cells") == F.col("expected"))
     extra = ["record_no"] if with_record_no else []
     return cells.select(*keep, *extra, *[_typed_cell(f.name, f.dataType) for f in POSTING_SCHEMA.fields])
 

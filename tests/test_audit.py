@@ -10,7 +10,7 @@ from collections import Counter
 from jobsift.operators.audit import posting_change_log, recover_fields_from_file_names
 from jobsift.operators.media import link_media_to_postings
 from jobsift.plans import jobs
-from jobsift.plans.tables import load
+from jobsift.plans.tables import load, new_work_dir
 from jobsift.sources.postings import csv_problems, json_problems, parse_json_postings
 from tests.compare import odd_dir
 
@@ -82,6 +82,20 @@ def test_csv_records_that_do_not_fit_their_header(spark):
     assert got == sorted([*(("lf", *x) for x in ill), *(("crlf", *x) for x in ill), *((p, 0, "no_header", None, None) for p in ("none", "blank", "null"))])
 
 
+def test_csv_files_and_records_go_to_readers_or_quarantine(spark):
+    bodies = {"good": "classcode,notes\n1,a\n2\n3,b,c\n4,d", "none": "5,e\n6,f", "empty": ""}
+    tables, out = new_work_dir(spark, "csv-test"), new_work_dir(spark, "csv-test")
+    rows = [(path, _at(1), body) for path, body in bodies.items()]
+    spark.createDataFrame(rows, "path string, modification_time timestamp, body string").write.parquet(f"{tables}/csv_posting_files.parquet")
+
+    assert sorted(r.classcode for r in jobs.read_csv_postings(spark, tables, f"{out}/headerless").collect()) == ["1", "2", "3", "4"]
+    assert sorted(r.path for r in spark.read.parquet(f"{out}/headerless").collect()) == ["empty", "none"]
+
+    set_aside = jobs.quarantine_csv_records(spark, tables, out).collect()
+    assert sorted((r.path, r.record_no or 0) for r in set_aside) == [("empty", 0), ("good", 2), ("good", 3), ("none", 0)]
+    assert sorted((r.classcode, r.notes) for r in spark.read.parquet(f"{out}/postings").collect()) == [("1", "a"), ("4", "d")]
+
+
 def test_json_files_hold_exactly_one_value(spark):
     good = ['{"notes":"a","notes":"b"}', "null", "[]", ' {"notes":"b"} \n', '"text"', "7"]
     bad = ['{"notes":"a"} more', '{"notes":"a"}{"notes":"b"}', '{"notes":"a"},{"notes":"b"}', '{"notes":"a"}],[1', '{"notes":"a"']
