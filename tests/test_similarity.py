@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from jobsift.operators import similarity
 from jobsift.plans import jobs
 from jobsift.plans.tables import load
 
@@ -71,3 +72,18 @@ def test_families_are_components_of_close_pairs(spark, brute):
     want = {p: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for p in g}
     got = {r.path: (r.family, r.size) for r in jobs.near_duplicate_families(spark, where).collect()}
     assert got == want
+
+
+def _copies(spark, count: int):
+    """Sets of ``count`` copies of each of two close texts, and one text of its own."""
+    text = " ".join(f"word{n}" for n in range(60))
+    rows = [(f"{kind}{n:03d}", f"{text} {kind}") for kind in "ab" for n in range(count)] + [("c", "one text that has no copy at all")]
+    return similarity.shingle_sets(spark.createDataFrame(rows, "path string, value string"))
+
+
+def test_copies_are_compared_once(spark):
+    links = similarity._similar_sets(similarity._fingerprints(_copies(spark, 30), "path"), 0.8).collect()
+    assert [r.similarity for r in links] == [pytest.approx(56 / 58)]
+    pairs = {(r.path_a, r.path_b): r.similarity for r in similarity.similar_pairs(_copies(spark, 30), 0.8).collect()}
+    assert len(pairs) == 60 * 59 // 2
+    assert all(a < b and s == pytest.approx(1 if a[0] == b[0] else 56 / 58) for (a, b), s in pairs.items())
