@@ -87,3 +87,8 @@ def test_copies_are_compared_once(spark):
     pairs = {(r.path_a, r.path_b): r.similarity for r in similarity.similar_pairs(_copies(spark, 30), 0.8).collect()}
     assert len(pairs) == 60 * 59 // 2
     assert all(a < b and s == pytest.approx(1 if a[0] == b[0] else 56 / 58) for (a, b), s in pairs.items())
+
+
+def test_copies_join_their_family_without_pairs(spark):
+    got = {(r.path, r.family, r.size) for r in similarity.near_duplicate_families(_copies(spark, 30), 0.97).collect()}
+    assert got == {(f"{kind}{n:03d}", f"{kind}000", 30) for kind in "ab" for n in range(30)}
